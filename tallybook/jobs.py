@@ -14,10 +14,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.plans import audit as au
 from tallybook.plans import flights as fl
 from tallybook.plans import promotions as pm
+from tallybook.plans import quality as qu
 from tallybook.plans import retail as rt
-from tallybook.sources.tables import read_table
+from tallybook.session import run_dir
+from tallybook.sources.schemas import SCHEMAS, SHOP_TABLES
+from tallybook.sources.tables import read_table, scan_table
+from tallybook.streaming import incremental as inc
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -355,3 +360,90 @@ def airline_mismatch_rate(spark: SparkSession, root: str) -> DataFrame:
 def airport_mismatch_rate(spark: SparkSession, root: str) -> DataFrame:
     f, a = _t(spark, root, "flights", "airports")
     return fl.airport_mismatch_rate(f, a)
+
+
+def infer_missing_offsets(spark: SparkSession, root: str) -> DataFrame:
+    f, a = _t(spark, root, "flights", "airports")
+    return au.infer_missing_offsets(f, a)
+
+
+def airport_zone_consistency(spark: SparkSession, root: str) -> DataFrame:
+    (a,) = _t(spark, root, "airports")
+    return au.airport_zone_consistency(a)
+
+
+def route_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    (f,) = _t(spark, root, "flights")
+    return au.route_duration_quantiles(f)
+
+
+def predicted_elapsed_time(spark: SparkSession, root: str) -> DataFrame:
+    (f,) = _t(spark, root, "flights")
+    return au.predicted_elapsed_time(f)
+
+
+def flight_audit_report(spark: SparkSession, root: str) -> DataFrame:
+    return au.flight_audit_report(spark, root, run_dir(spark, "flight_audit_report"))
+
+
+# ---------------------------------------------------------------- tables and quality
+
+def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    return scan_table(spark, root, "flights")
+
+
+def retail_snapshot_load(spark: SparkSession, root: str) -> DataFrame:
+    return qu.retail_snapshot_load(spark, root, run_dir(spark, "retail_snapshot"))
+
+
+def _tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    return {n: read_table(spark, root, n) for n in names}
+
+
+def primary_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    return qu.key_violations(_tables(spark, root, ("customers", "shop_orders", "order_items")))
+
+
+def foreign_key_orphans(spark: SparkSession, root: str) -> DataFrame:
+    return qu.foreign_key_orphans(_tables(spark, root, SHOP_TABLES))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return qu.table_profiles(_tables(spark, root, SCHEMAS))
+
+
+def distinct_clock_values(spark: SparkSession, root: str) -> DataFrame:
+    (f,) = _t(spark, root, "flights")
+    return qu.distinct_clock_values(f)
+
+
+def customers_current(spark: SparkSession, root: str) -> DataFrame:
+    (c,) = _t(spark, root, "customers")
+    return qu.replace_current_table(qu.current_customers(c), run_dir(spark, "customers_current"),
+                                    SCHEMAS["customers"])
+
+
+def orders_current(spark: SparkSession, root: str) -> DataFrame:
+    (o,) = _t(spark, root, "shop_orders")
+    return qu.upsert_current_orders(o, run_dir(spark, "orders_current"))
+
+
+def order_items_dedup(spark: SparkSession, root: str) -> DataFrame:
+    (i,) = _t(spark, root, "order_items")
+    return qu.dedup_order_items(i)
+
+
+def flights_clean_load(spark: SparkSession, root: str) -> DataFrame:
+    return qu.flights_clean_load(spark, root, run_dir(spark, "flights_clean_load"))
+
+
+# ---------------------------------------------------------------- streaming
+
+def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = run_dir(spark, "daily_revenue_stream")
+    return inc.run_daily_revenue(spark, root, f"{base}/daily", f"{base}/checkpoint")
+
+
+def flight_audit_incremental(spark: SparkSession, root: str) -> DataFrame:
+    base = run_dir(spark, "flight_audit_incremental")
+    return inc.run_flight_audit(spark, root, f"{base}/daily", f"{base}/checkpoint")

@@ -153,17 +153,15 @@ GROUP BY c.region
 def above_average_customers(c: DataFrame, o: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` customers by mean order total among those above the mean of all orders.
 
-    The overall mean is a one-row global aggregate, so joining it to every
-    customer is a broadcast of one row. Repeated customer rows scale both
+    The overall mean is a scalar subquery evaluated once. Repeated customer rows scale both
     sides of a customer's mean equally, so a semi-join gives the same mean.
     """
-    overall = o.agg(F.sum("total_amount").alias("all_amt"),
-                    F.count("total_amount").alias("all_n"))
+    overall = o.agg(F.struct(F.sum("total_amount").alias("amt"),
+                             F.count("total_amount").alias("n"))).scalar()
     per = (_orders_per_customer(o).join(_customer_rows(c).select("customer_id"), "customer_id",
                                         "left_semi")
            .where(F.col("n_amt") > 0))
-    return (per.crossJoin(F.broadcast(overall))
-            .where(F.col("amt") * F.col("all_n") > F.col("all_amt") * F.col("n_amt"))
+    return (per.where(F.col("amt") * overall["n"] > overall["amt"] * F.col("n_amt"))
             .withColumn("mean", F.col("amt") / F.col("n_amt"))
             .orderBy(F.desc("mean"), F.asc("customer_id"))
             .limit(n)

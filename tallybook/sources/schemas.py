@@ -9,32 +9,33 @@ from __future__ import annotations
 
 from pyspark.sql.types import StructType
 
-CUSTOMERS = ("customer_id bigint, first_name string, last_name string, region string, "
-             "signup_date date, updated_at timestamp")
-PRODUCTS = "product_id bigint, category string, product_name string, unit_price decimal(12,2)"
-SHOP_ORDERS = ("order_id bigint, customer_id bigint, order_date date, total_amount decimal(12,2), "
-               "order_status string, updated_at timestamp")
-ORDER_ITEMS = ("order_item_id bigint, order_id bigint, product_id bigint, quantity int, "
-               "unit_price decimal(12,2), discount decimal(4,2)")
-PROMOTIONS = ("promotion_id bigint, product_id bigint, start_date date, end_date date, "
-              "discount_percent decimal(5,2)")
-FLIGHTS = ("flight_date date, airline string, fl_num int, tail_num string, origin string, "
-           "dest string, sched_dep_time int, dep_time int, sched_arr_time int, arr_time int, "
-           "actual_elapsed_time int, distance int, cancelled int, diverted int, "
-           "loaded_at timestamp")
-AIRPORTS = ("faa string, name string, lat double, lon double, alt int, tz double, dst string, "
-            "tzone string")
-
-SCHEMAS: dict[str, str] = {
-    "customers": CUSTOMERS,
-    "products": PRODUCTS,
-    "shop_orders": SHOP_ORDERS,
-    "order_items": ORDER_ITEMS,
-    "promotions": PROMOTIONS,
-    "flights": FLIGHTS,
-    "airports": AIRPORTS,
+# Columns of each table in stored order, as (name, Spark type name).
+COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
+    "customers": (("customer_id", "bigint"), ("first_name", "string"), ("last_name", "string"),
+                  ("region", "string"), ("signup_date", "date"), ("updated_at", "timestamp")),
+    "products": (("product_id", "bigint"), ("category", "string"), ("product_name", "string"),
+                 ("unit_price", "decimal(12,2)")),
+    "shop_orders": (("order_id", "bigint"), ("customer_id", "bigint"), ("order_date", "date"),
+                    ("total_amount", "decimal(12,2)"), ("order_status", "string"),
+                    ("updated_at", "timestamp")),
+    "order_items": (("order_item_id", "bigint"), ("order_id", "bigint"), ("product_id", "bigint"),
+                    ("quantity", "int"), ("unit_price", "decimal(12,2)"),
+                    ("discount", "decimal(4,2)")),
+    "promotions": (("promotion_id", "bigint"), ("product_id", "bigint"), ("start_date", "date"),
+                   ("end_date", "date"), ("discount_percent", "decimal(5,2)")),
+    "flights": (("flight_date", "date"), ("airline", "string"), ("fl_num", "int"),
+                ("tail_num", "string"), ("origin", "string"), ("dest", "string"),
+                ("sched_dep_time", "int"), ("dep_time", "int"), ("sched_arr_time", "int"),
+                ("arr_time", "int"), ("actual_elapsed_time", "int"), ("distance", "int"),
+                ("cancelled", "int"), ("diverted", "int"), ("loaded_at", "timestamp")),
+    "airports": (("faa", "string"), ("name", "string"), ("lat", "double"), ("lon", "double"),
+                 ("alt", "int"), ("tz", "double"), ("dst", "string"), ("tzone", "string")),
 }
 
+# Spark DDL strings of the declared schemas.
+SCHEMAS: dict[str, str] = {t: ", ".join(f"{n} {ty}" for n, ty in cols)
+                           for t, cols in COLUMNS.items()}
+
 # The five shop tables in load order, with their primary keys.
 SHOP_TABLES = ("customers", "products", "shop_orders", "order_items", "promotions")
 PRIMARY_KEYS: dict[str, str] = {
@@ -55,5 +56,5 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
 
 
 def schema_of(name: str) -> StructType:
-    """The declared StructType of a table."""
+    """The declared StructType of a table (needs an active session to parse the DDL)."""
     return StructType.fromDDL(SCHEMAS[name])

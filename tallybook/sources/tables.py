@@ -22,6 +22,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stream_table(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a table as a stream of its Parquet files, with its declared schema.
+
+    A table stored as a folder is streamed file by file as files arrive; a
+    table stored as one file is streamed from its folder restricted to that
+    file name.
+    """
+    path = table_path(root, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
+
+
 def scan_table(spark: SparkSession, root: str, name: str, limit: int | None = None) -> DataFrame:
     """All stored rows of a table (repeats kept), or a preview of ``limit`` rows."""
     df = read_table(spark, root, name)
