@@ -11,8 +11,8 @@ from tallybook.functions.clocks import (MINUTES_PER_DAY, clock_hours, clock_minu
                                         offset_minutes, valid_clock)
 from tallybook.functions.exact import percent_half_up
 from tallybook.operators.joins import fits_broadcast
-from tallybook.plans.flights import (CAUSES, completed, diff_histogram, utc_flight_times,
-                                     utc_frame, zone_known)
+from tallybook.plans.flights import (CAUSES, completed, diff_histogram, ntz_epoch_minutes,
+                                     utc_flight_times, utc_frame, zone_known)
 from tallybook.sources.tables import publish_view, read_table, write_snapshot
 
 # ---------------------------------------------------------------- airports
@@ -89,7 +89,8 @@ ZONE_CHECK_INSTANT = "2024-01-15 12:00:00"
 def zone_offset_minutes(zone: Column, at_utc: str = ZONE_CHECK_INSTANT) -> Column:
     """UTC offset in minutes of a (valid) zone at a UTC instant."""
     instant = F.lit(at_utc).cast("timestamp_ntz")
-    return F.timestamp_diff("MINUTE", instant, F.convert_timezone(F.lit("UTC"), zone, instant))
+    local = F.convert_timezone(F.lit("UTC"), zone, instant)
+    return ntz_epoch_minutes(local) - ntz_epoch_minutes(instant)
 
 
 def airport_zone_consistency(a: DataFrame) -> DataFrame:

@@ -21,10 +21,10 @@ airport holding a large share of the flights therefore costs nothing extra.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybook.functions.clocks import (clock_minutes, clock_text, elapsed_interval,
+from tallybook.functions.clocks import (MINUTES_PER_DAY, clock_minutes, clock_text, elapsed_interval,
                                         hhmm_minutes, minutes_text, offset_minutes,
                                         rolled_duration, utc_minutes)
 from tallybook.functions.exact import half_up_div, percent_half_up
@@ -625,37 +625,122 @@ def zone_known(zone: Column) -> Column:
     return F.call_function("try_reflect", F.lit("java.time.ZoneId"), F.lit("of"), zone).isNotNull()
 
 
+def ntz_epoch_minutes(ts: Column) -> Column:
+    """Whole minutes since 1970-01-01 00:00 of a timestamp without time zone.
+
+    Built from the date, hour and minute fields, so the session time zone
+    plays no part.
+    """
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * 1440 + F.hour(ts) * 60 + F.minute(ts)
+
+
+# Days relative to the flight date whose offsets a zone-day row carries.
+DAY_SHIFTS = (-1, 0, 1, 2, 3)
+
+
+def _shift_name(k: int) -> str:
+    return f"off_m{-k}" if k < 0 else f"off_{k}"
+
+
+def zone_day_offsets(a: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Steady UTC offsets per (recognised zone of the airport list, local date).
+
+    A date has a steady offset (minutes, local minus UTC) when the offset at
+    local noon is the same on the day before, the day itself and the day
+    after, so no clock change touches any local time of that day; otherwise
+    it is NULL. Each row also carries the steady offsets of the surrounding
+    days (``off_m1`` .. ``off_3`` for d-1 .. d+3), so a flight finds every
+    offset it needs in one equi-join on (zone, flight date). The table has one
+    row per zone and day of the range: its size depends on the zones and the
+    span of dates, never on the number of flights.
+    """
+    zones = (a.select("tzone").where(F.col("tzone").isNotNull() & zone_known(F.col("tzone")))
+             .distinct())
+    days = zones.select("tzone", F.explode(F.sequence(F.date_sub(first_day, 1),
+                                                      F.date_add(last_day, 4))).alias("d"))
+    noon = F.col("d").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(12))
+    utc_noon = F.convert_timezone(F.col("tzone"), F.lit("UTC"), noon)
+    w = Window.partitionBy("tzone").orderBy("d")
+    steady = (days.withColumn("off", ntz_epoch_minutes(noon) - ntz_epoch_minutes(utc_noon))
+              .withColumn("steady_off",
+                          F.when((F.lag("off").over(w) == F.col("off"))
+                                 & (F.lead("off").over(w) == F.col("off")), F.col("off"))))
+    shifted = [(F.lag("steady_off", -k).over(w) if k < 0 else F.lead("steady_off", k).over(w)
+                if k > 0 else F.col("steady_off")).cast("int").alias(_shift_name(k))
+               for k in DAY_SHIFTS]
+    return steady.select("tzone", "d", *shifted)
+
+
+def local_to_utc_minutes(day: Column, minutes: Column, zone: Column, steady: Column) -> Column:
+    """UTC minutes since the epoch of local ``day`` plus ``minutes`` in ``zone``.
+
+    ``steady`` is the steady offset of the local date the time falls on, or
+    NULL on a day with a clock change; then the zone rules convert the time,
+    a nonexistent local time moving forward by the gap and an ambiguous one
+    taking the earlier instant.
+    """
+    local = (F.datediff(day, F.lit("1970-01-01").cast("date")).cast("long") * MINUTES_PER_DAY
+             + minutes)
+    ts = day.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.lit(0), minutes, F.lit(0))
+    exact = ntz_epoch_minutes(F.convert_timezone(zone, F.lit("UTC"), ts))
+    return F.when(steady.isNotNull(), local - steady).otherwise(exact)
+
+
 def zone_aware_duration_diff(f: DataFrame, a: DataFrame) -> DataFrame:
     """Duration check with each airport's real zone rules, daylight saving included.
 
     The departure instant is the flight date at the departure clock in the
     origin zone. The arrival is the first of the flight date -1..+2 days at
     the arrival clock in the destination zone that is not before departure.
-    Zone names are validated once on the airport list, so flights never pay
-    for the check.
+    Zone names are validated once on the airport list, and each zone's offset
+    per local day is computed once (``zone_day_offsets``) and joined on
+    (zone, flight date), so flights need the zone rules only on days with a
+    clock change.
     """
+    done = completed(f)
+    span = done.agg(F.struct(F.min("flight_date").alias("lo"),
+                             F.max("flight_date").alias("hi"))).scalar()
+    offsets = zone_day_offsets(a, F.date_sub(span["lo"], 1), F.date_add(span["hi"], 1))
     zones = a.select("faa", "tzone", zone_known(F.col("tzone")).alias("zone_ok"))
-    small = fits_broadcast(zones)
     oz = zones.select(F.col("faa").alias("origin"), F.col("tzone").alias("oz"),
                       F.col("zone_ok").alias("oz_ok"))
     dz = zones.select(F.col("faa").alias("dest"), F.col("tzone").alias("dz"),
                       F.col("zone_ok").alias("dz_ok"))
-    if small:
+    o_off = offsets.select(F.col("tzone").alias("oz"), F.col("d").alias("flight_date"),
+                           *[F.col(_shift_name(k)).alias("o" + _shift_name(k)) for k in (0, 1)])
+    d_off = offsets.select(F.col("tzone").alias("dz"), F.col("d").alias("flight_date"),
+                           *[F.col(_shift_name(k)).alias("d" + _shift_name(k)) for k in DAY_SHIFTS])
+    if fits_broadcast(a):
         oz, dz = F.broadcast(oz), F.broadcast(dz)
-    df = completed(f).join(oz, "origin").join(dz, "dest")
-    day = F.col("flight_date").cast("timestamp_ntz")
-    dep_m, arr_m = clock_minutes("dep_time"), clock_minutes("arr_time")
-    ok = F.col("oz_ok") & F.col("dz_ok") & dep_m.isNotNull() & arr_m.isNotNull()
-    dep_local = day + F.make_dt_interval(F.lit(0), F.lit(0), dep_m, F.lit(0))
-    dep_utc = F.convert_timezone(F.col("oz"), F.lit("UTC"), dep_local)
-    candidates = []
-    for k in (-1, 0, 1, 2):
-        arr_local = day + F.make_dt_interval(F.lit(k), F.lit(0), arr_m, F.lit(0))
-        arr_utc = F.convert_timezone(F.col("dz"), F.lit("UTC"), arr_local)
-        minutes = F.timestamp_diff("MINUTE", dep_utc, arr_utc)
-        candidates.append(F.when(minutes >= 0, minutes))
-    duration = F.when(ok, F.least(*candidates)).cast("int")
-    return (df.select("flight_date", "origin", "dest", duration.alias("flight_duration_f"),
+    if fits_broadcast(offsets):
+        o_off, d_off = F.broadcast(o_off), F.broadcast(d_off)
+    df = (done.join(oz, "origin").join(dz, "dest")
+          .join(o_off, ["oz", "flight_date"], "left").join(d_off, ["dz", "flight_date"], "left")
+          .withColumn("dep_m", clock_minutes("dep_time"))
+          .withColumn("arr_m", clock_minutes("arr_time"))
+          .withColumn("ok", F.col("oz_ok") & F.col("dz_ok") & F.col("dep_m").isNotNull()
+                      & F.col("arr_m").isNotNull()))
+    day = F.col("flight_date")
+
+    def utc(zone: str, prefix: str, k: int, minutes: str) -> Column:
+        m = F.col(minutes)
+        steady = F.when(m >= MINUTES_PER_DAY, F.col(prefix + _shift_name(k + 1))).otherwise(
+            F.col(prefix + _shift_name(k)))
+        return F.when(F.col("ok"), local_to_utc_minutes(F.date_add(day, k), m, F.col(zone), steady))
+
+    df = df.withColumn("dep_u", utc("oz", "o", 0, "dep_m"))
+    candidates = (-1, 0, 1, 2)
+    for k in candidates:
+        df = df.withColumn(f"arr_u{k + 1}", utc("dz", "d", k, "arr_m"))
+    # Candidates are about a day apart and increasing, so the first one not
+    # before departure is the smallest non-negative duration.
+    first = "arr_u0"
+    duration = F.when(F.col(first) >= F.col("dep_u"), F.col(first) - F.col("dep_u"))
+    for k in candidates[1:]:
+        name = f"arr_u{k + 1}"
+        duration = duration.when(F.col(name) >= F.col("dep_u"), F.col(name) - F.col("dep_u"))
+    return (df.select("flight_date", "origin", "dest", duration.cast("int").alias("flight_duration_f"),
                       F.col("actual_elapsed_time").alias("actual_elapsed_time_f"))
             .withColumn("diff_interval",
                         F.col("flight_duration_f") - F.col("actual_elapsed_time_f")))
