@@ -4,6 +4,8 @@ and expected elapsed times for scheduling.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -208,7 +210,7 @@ FROM d
 # ---------------------------------------------------------------- expected elapsed time
 
 # Pseudo-count pulling a small cell's mean toward its parent level.
-SHRINKAGE = 20.0
+SHRINKAGE = 10.0
 LEVELS = (("origin", "dest"), ("origin", "dest", "airline"),
           ("origin", "dest", "airline", "season"),
           ("origin", "dest", "airline", "season", "sched_dep_hour"))
@@ -221,54 +223,83 @@ def season_of(month: Column) -> Column:
 
 
 def elapsed_features(f: DataFrame) -> DataFrame:
-    """Completed flights with the model's features: route, airline, season, scheduled hour."""
+    """Completed flights with the model's features: route, distance, airline, season, scheduled hour."""
     return (f.where((F.col("cancelled") == 0) & (F.col("diverted") == 0)
                     & F.col("actual_elapsed_time").isNotNull())
-            .select("origin", "dest", "airline",
+            .select("origin", "dest", "distance", "airline",
                     season_of(F.month("flight_date")).alias("season"),
                     F.when(valid_clock("sched_dep_time"), clock_hours("sched_dep_time") % 24)
                     .alias("sched_dep_hour"),
                     "actual_elapsed_time"))
 
 
-def fit_elapsed_model(features: DataFrame, k: float = SHRINKAGE) -> list[DataFrame]:
-    """Hierarchical shrinkage means, one table per level of ``LEVELS``.
+@dataclass
+class ElapsedModel:
+    """A least-squares line on distance, refined by shrunken means per level of ``LEVELS``."""
+
+    line: Column
+    levels: list[DataFrame]
+
+    def base(self, distance: Column) -> Column:
+        return self.line["a"] + self.line["b"] * distance
+
 
-    The finest level is one aggregation over the flights; coarser levels are
-    roll-ups of it, so the flights are read once. Each level's estimate is
-    ``(sum + k * parent) / (n + k)``: cells with many flights keep their own
-    mean, sparse cells lean on the coarser level.
+def fit_elapsed_model(features: DataFrame, k: float = SHRINKAGE) -> ElapsedModel:
+    """Fit the model with aggregations only.
+
+    The finest cells are one aggregation over the flights; the line and every
+    coarser level are roll-ups of those cells, so the flights are read once.
+    Each level's estimate is ``(sum + k * parent) / (n + k)``: a cell with many
+    flights keeps its own mean, a sparse one leans on the coarser level, and a
+    route leans on the line value for its distance.
     """
-    finest = LEVELS[-1]
-    cells = features.groupBy(*finest).agg(F.sum("actual_elapsed_time").cast("double").alias("s"),
-                                          F.count(F.lit(1)).alias("n"))
-    overall = cells.agg(F.sum("s") / F.sum("n")).scalar()
-    tables = []
+    x, y = F.col("distance").cast("double"), F.col("actual_elapsed_time").cast("double")
+    cells = features.groupBy(*LEVELS[-1]).agg(
+        F.sum(y).alias("s"), F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"),
+        F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"))
+    sums = cells.agg(F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("s").alias("sy"),
+                     F.sum("sxx").alias("sxx"), F.sum("sxy").alias("sxy"))
+    denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom
+                   ).otherwise(F.lit(0.0))
+    line = (sums.select(slope.alias("b"), "n", "sx", "sy")
+            .select(F.struct(((F.col("sy") - F.col("b") * F.col("sx")) / F.col("n")).alias("a"),
+                             F.col("b").alias("b")))
+            .scalar())
+    model = ElapsedModel(line, [])
     parent: DataFrame | None = None
     parent_keys: tuple[str, ...] = ()
     for keys in LEVELS:
-        stats = cells.groupBy(*keys).agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
+        stats = cells.groupBy(*keys).agg(F.sum("s").alias("s"), F.sum("n").alias("n"),
+                                         F.sum("sx").alias("sx"))
         if parent is None:
-            joined, prior = stats, overall
+            joined, prior = stats, model.base(F.col("sx") / F.col("n"))
         else:
             joined, prior = stats.join(parent, list(parent_keys)), F.col("parent")
         level = joined.select(*keys, "n", ((F.col("s") + k * prior) / (F.col("n") + k))
                               .alias("estimate"))
-        tables.append(level)
+        model.levels.append(level)
         parent = level.select(*keys, F.col("estimate").alias("parent"))
         parent_keys = keys
-    return tables
+    return model
+
 
+def predict_elapsed(model: ElapsedModel, flights: DataFrame) -> DataFrame:
+    """Expected elapsed minutes for flights (with the ``elapsed_features`` columns).
 
-def predict_elapsed(model: list[DataFrame], flights: DataFrame) -> DataFrame:
-    """Expected elapsed minutes for flights, from the finest level of the model that knows them."""
+    Each flight takes the finest level that knows its cell, else the line
+    value for its distance. Level tables are joined on their keys; they hold
+    one row per cell, far fewer than the flights.
+    """
     out = flights
     names = []
-    for idx, (keys, level) in enumerate(zip(LEVELS, model)):
+    for idx, (keys, level) in enumerate(zip(LEVELS, model.levels)):
         name = f"_est{idx}"
         out = out.join(level.select(*keys, F.col("estimate").alias(name)), list(keys), "left")
         names.append(name)
-    return out.withColumn("predicted", F.coalesce(*[F.col(n) for n in reversed(names)])).drop(*names)
+    fallback = model.base(F.col("distance").cast("double"))
+    return (out.withColumn("predicted", F.coalesce(*[F.col(n) for n in reversed(names)], fallback))
+            .drop(*names))
 
 
 def predicted_elapsed_time(f: DataFrame, k: float = SHRINKAGE) -> DataFrame:
@@ -277,7 +308,7 @@ def predicted_elapsed_time(f: DataFrame, k: float = SHRINKAGE) -> DataFrame:
     ``proposed_schedule`` rounds the estimate up to whole minutes, as a
     starting point for scheduled block times.
     """
-    finest = fit_elapsed_model(elapsed_features(f), k)[-1]
+    finest = fit_elapsed_model(elapsed_features(f), k).levels[-1]
     return (finest.select(*LEVELS[-1], F.col("n").alias("n_flights"),
                           F.col("estimate").alias("predicted_elapsed_time"),
                           F.ceil("estimate").cast("int").alias("proposed_schedule"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
@@ -13,11 +14,19 @@ TABLES = ("customers", "products", "shop_orders", "order_items", "promotions", "
 
 
 def duck(root: str):
-    """A DuckDB connection with each table of ``root`` registered as a view."""
+    """A DuckDB connection with each table of ``root`` registered as a view.
+
+    A table is ``<root>/<name>.parquet``, either one file or a folder of files.
+    """
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
+        path = os.path.join(root, f"{t}.parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
 
 
