@@ -15,6 +15,7 @@ from tallybook.functions.exact import percent_half_up
 from tallybook.operators.joins import fits_broadcast
 from tallybook.plans.flights import (CAUSES, completed, diff_histogram, ntz_epoch_minutes,
                                      utc_flight_times, utc_frame, zone_known)
+from tallybook.session import shared_dir
 from tallybook.sources.tables import publish_view, read_table, write_snapshot
 
 # ---------------------------------------------------------------- airports
@@ -247,8 +248,10 @@ class ElapsedModel:
 def fit_elapsed_model(features: DataFrame, k: float = SHRINKAGE) -> ElapsedModel:
     """Fit the model with aggregations only.
 
-    The finest cells are one aggregation over the flights; the line and every
-    coarser level are roll-ups of those cells, so the flights are read once.
+    The finest cells are one aggregation over the flights, checkpointed to the
+    session's shared folder (one row per cell, far fewer than the flights);
+    the line and every coarser level are roll-ups of the checkpoint, so the
+    flights are read once.
     Each level's estimate is ``(sum + k * parent) / (n + k)``: a cell with many
     flights keeps its own mean, a sparse one leans on the coarser level, and a
     route leans on the line value for its distance.
@@ -257,6 +260,8 @@ def fit_elapsed_model(features: DataFrame, k: float = SHRINKAGE) -> ElapsedModel
     cells = features.groupBy(*LEVELS[-1]).agg(
         F.sum(y).alias("s"), F.count(F.lit(1)).alias("n"), F.sum(x).alias("sx"),
         F.sum(x * x).alias("sxx"), F.sum(x * y).alias("sxy"))
+    shared_dir(features.sparkSession)
+    cells = cells.checkpoint()
     sums = cells.agg(F.sum("n").alias("n"), F.sum("sx").alias("sx"), F.sum("s").alias("sy"),
                      F.sum("sxx").alias("sxx"), F.sum("sxy").alias("sxy"))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")

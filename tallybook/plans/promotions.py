@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.exact import half_up_div
 from tallybook.operators.joins import valid_window, window_days
+from tallybook.plans.retail import catalogue
 from tallybook.plans.sql_text import half_up
 
 
@@ -51,7 +52,8 @@ def _daily_quantity(i: DataFrame, o: DataFrame) -> DataFrame:
 
 
 def _list_price(p: DataFrame) -> DataFrame:
-    return p.select("product_id", "unit_price")
+    """product_id and list price, broadcast when the catalogue is bounded."""
+    return catalogue(p, "unit_price")
 
 
 def orders_during_promotion(c: DataFrame, o: DataFrame, i: DataFrame,

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.exact import mean_half_up
+from tallybook.operators.joins import bounded_broadcast
 from tallybook.plans.sql_text import half_up
 
 DEFAULT_AS_OF = dt.date(2025, 10, 31)
@@ -39,6 +40,15 @@ def _dec(x: float | int | str | Decimal):
     return F.lit(Decimal(str(x)))
 
 
+def catalogue(p: DataFrame, *cols: str) -> DataFrame:
+    """Product columns for a join with order lines, broadcast when the catalogue is bounded.
+
+    Broadcasting the catalogue keeps the line-level join free of shuffles, so
+    the product on a tenth of all lines never becomes one oversized task.
+    """
+    return bounded_broadcast(p.select("product_id", *cols))
+
+
 def _customer_rows(c: DataFrame) -> DataFrame:
     """customer_id, region for every stored customer row with a key."""
     return c.select("customer_id", "region").where(F.col("customer_id").isNotNull())
@@ -207,7 +217,7 @@ def avg_price_by_region_category(p: DataFrame, i: DataFrame, o: DataFrame,
     category), before the customer join, so every join carries partial sums.
     """
     priced = (i.select("order_id", "product_id")
-              .join(p.select("product_id", "category", "unit_price"), "product_id")
+              .join(catalogue(p, "category", "unit_price"), "product_id")
               .groupBy("order_id", "category")
               .agg(F.sum("unit_price").alias("px"), F.count("unit_price").alias("n_px")))
     per_customer = (priced.join(o.select("order_id", "customer_id"), "order_id")
@@ -359,7 +369,7 @@ def recent_revenue_by_category_region(o: DataFrame, c: DataFrame, i: DataFrame,
     since = F.add_months(F.lit(as_of), -months)
     recent = o.where(F.col("order_date") >= since).select("order_id", "customer_id")
     per_order = (i.select("order_id", "product_id", "quantity")
-                 .join(p.select("product_id", "category", "unit_price"), "product_id")
+                 .join(catalogue(p, "category", "unit_price"), "product_id")
                  .groupBy("order_id", "category")
                  .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("rev")))
     per_customer = (per_order.join(recent, "order_id")
@@ -500,7 +510,7 @@ GROUP BY p.category HAVING sum(i.quantity) >= 500
 def _order_categories(i: DataFrame, p: DataFrame) -> DataFrame:
     """Distinct (order_id, category) pairs of lines with a catalogue product."""
     return (i.select("order_id", "product_id")
-            .join(p.select("product_id", "category"), "product_id")
+            .join(catalogue(p, "category"), "product_id")
             .select("order_id", "category").distinct())
 
 
@@ -584,7 +594,7 @@ def approx_buyers_by_category(o: DataFrame, i: DataFrame, p: DataFrame,
     that pass stays small whatever the number of lines.
     """
     bought = (i.select("order_id", "product_id")
-              .join(p.select("product_id", "category"), "product_id")
+              .join(catalogue(p, "category"), "product_id")
               .join(o.select("order_id", "customer_id"), "order_id")
               .select("category", "customer_id"))
     approx = bought.groupBy("category").agg(
