@@ -382,6 +382,11 @@ def predicted_elapsed_time(spark: SparkSession, root: str) -> DataFrame:
     return au.predicted_elapsed_time(f)
 
 
+def departure_delay_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    (f,) = _t(spark, root, "flights")
+    return fl.departure_delay_by_hour(f)
+
+
 def flight_audit_report(spark: SparkSession, root: str) -> DataFrame:
     return au.flight_audit_report(spark, root, run_dir(spark, "flight_audit_report"))
 
@@ -433,6 +438,16 @@ def order_items_dedup(spark: SparkSession, root: str) -> DataFrame:
     return qu.dedup_order_items(i)
 
 
+def order_total_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    o, i = _t(spark, root, "shop_orders", "order_items")
+    return qu.order_total_reconciliation(o, i)
+
+
+def order_total_differences(spark: SparkSession, root: str) -> DataFrame:
+    o, i = _t(spark, root, "shop_orders", "order_items")
+    return qu.order_total_differences(o, i)
+
+
 def flights_clean_load(spark: SparkSession, root: str) -> DataFrame:
     return qu.flights_clean_load(spark, root, run_dir(spark, "flights_clean_load"))
 

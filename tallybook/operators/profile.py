@@ -35,3 +35,13 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """Every distinct value of ``column`` (NULL is one value) with its row count."""
     return (df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("n_rows"))
             .select(F.lit(column).alias("column_name"), "value", "n_rows"))
+
+
+def distinct_domain(df: DataFrame, cols: list[str], descending: bool = True) -> DataFrame:
+    """The sorted distinct values of one column or a combination of columns, NULL included.
+
+    Descending order puts NULL first, as a domain inspection reads best with
+    missing values at the top.
+    """
+    order = [F.desc_nulls_first(c) if descending else F.asc_nulls_first(c) for c in cols]
+    return df.select(*cols).distinct().orderBy(*order)

@@ -744,3 +744,53 @@ def zone_aware_duration_diff(f: DataFrame, a: DataFrame) -> DataFrame:
                       F.col("actual_elapsed_time").alias("actual_elapsed_time_f"))
             .withColumn("diff_interval",
                         F.col("flight_duration_f") - F.col("actual_elapsed_time_f")))
+
+
+# ---------------------------------------------------------------- departure delays
+
+def departure_delay_minutes(dep: str = "dep_time", sched: str = "sched_dep_time") -> Column:
+    """Actual minus scheduled departure in minutes; a departure after midnight of a flight
+    scheduled before it (a difference below -12 hours) counts as a delay into the next day."""
+    raw = clock_minutes(dep) - clock_minutes(sched)
+    return F.when(raw < -720, raw + MINUTES_PER_DAY).otherwise(raw)
+
+
+def departure_delay_by_hour(f: DataFrame, late_after: int = 15) -> DataFrame:
+    """Departure delay per airline and scheduled departure hour.
+
+    Flights that departed (not cancelled, both departure clocks valid) count.
+    ``avg_delay`` is the mean delay in minutes, ``percent_late`` the share
+    departing at least ``late_after`` minutes late, both half up to 2 places.
+    """
+    delay = departure_delay_minutes()
+    hour = F.when(F.col("sched_dep_time") < 2400,
+                  ((F.col("sched_dep_time") - F.col("sched_dep_time") % 100) / 100).cast("int")
+                  ).otherwise(0)
+    df = (f.where((F.col("cancelled") == 0) & F.col("dep_time").isNotNull())
+          .select("airline", hour.alias("sched_hour"), delay.alias("delay"))
+          .where(F.col("delay").isNotNull()))
+    n = F.count(F.lit(1))
+    return (df.groupBy("airline", "sched_hour")
+            .agg(n.alias("n_flights"),
+                 half_up_div(F.sum("delay"), n, 2).cast("double").alias("avg_delay"),
+                 percent_half_up(F.count_if(F.col("delay") >= late_after), n).alias("percent_late"))
+            .orderBy("airline", "sched_hour"))
+
+
+def _departure_delay_sql() -> str:
+    raw = f"({_sql_m('dep_time')} - {_sql_m('sched_dep_time')})"
+    delay = f"CASE WHEN {raw} < -720 THEN {raw} + 1440 ELSE {raw} END"
+    s = "sum(delay)"
+    return f"""
+SELECT airline, sched_hour, count(*) AS n_flights,
+       CAST(sign({s}) * ((2 * abs({s}) * 100 + count(*)) // (2 * count(*))) AS DOUBLE) / 100 AS avg_delay,
+       {percent("count(*) FILTER (WHERE delay >= 15)", "count(*)")} AS percent_late
+FROM (SELECT airline, CAST(CASE WHEN sched_dep_time < 2400 THEN sched_dep_time // 100 ELSE 0 END AS INTEGER)
+             AS sched_hour, {delay} AS delay
+      FROM flights WHERE cancelled = 0 AND dep_time IS NOT NULL)
+WHERE delay IS NOT NULL
+GROUP BY airline, sched_hour
+"""
+
+
+DEPARTURE_DELAY_BY_HOUR_SQL = _departure_delay_sql()

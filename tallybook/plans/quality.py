@@ -310,3 +310,64 @@ FROM flights
 WHERE {" AND ".join(_sql_valid(c) for c in FLIGHT_CLOCKS)}
 GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- order totals
+
+def order_total_reconciliation(o: DataFrame, i: DataFrame) -> DataFrame:
+    """Each current order's stored total against its lines net of discount.
+
+    Orders are reduced to their latest restatement and lines to one copy per
+    order_item_id. ``lines_net`` sums quantity times price paid times
+    (1 - discount), a missing discount counting as none; it is NULL when a
+    line has no price. ``difference`` is the stored total minus ``lines_net``:
+    the shipping charge when the figures agree, anything else when they do
+    not. Both sides are aggregated per order before the join, so the join is
+    one row per order on each side.
+    """
+    net = F.col("quantity") * F.col("unit_price") * (1 - F.coalesce(F.col("discount"), F.lit(0)))
+    lines = (dedup_order_items(i).where(F.col("order_id").isNotNull())
+             .groupBy("order_id")
+             .agg(F.count(F.lit(1)).alias("n_lines"),
+                  F.when(F.count_if(F.col("unit_price").isNull()) == 0, F.sum(net))
+                  .cast("decimal(28,4)").alias("lines_net")))
+    orders = current_orders(o).select("order_id", "order_status", "total_amount")
+    return (orders.join(lines, "order_id")
+            .select("order_id", "order_status", "total_amount", "n_lines", "lines_net",
+                    (F.col("total_amount") - F.col("lines_net")).cast("decimal(28,4)")
+                    .alias("difference")))
+
+
+ORDER_TOTAL_RECONCILIATION_SQL = """
+WITH cur AS (
+  SELECT order_id, order_status, total_amount FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) AS r
+    FROM shop_orders WHERE order_id IS NOT NULL) WHERE r = 1
+), li AS (
+  SELECT order_id, count(*) AS n_lines,
+         CASE WHEN count(*) FILTER (WHERE unit_price IS NULL) = 0
+              THEN CAST(sum(quantity * unit_price * (1 - coalesce(discount, 0))) AS DECIMAL(28,4)) END
+           AS lines_net
+  FROM (SELECT DISTINCT * FROM order_items) WHERE order_id IS NOT NULL GROUP BY order_id
+)
+SELECT cur.order_id, cur.order_status, cur.total_amount, li.n_lines, li.lines_net,
+       CAST(cur.total_amount - li.lines_net AS DECIMAL(28,4)) AS difference
+FROM cur JOIN li USING (order_id)
+"""
+
+
+def order_total_differences(o: DataFrame, i: DataFrame) -> DataFrame:
+    """Current orders per difference between stored total and lines net of discount.
+
+    The distribution shows the shipping charges (the large peaks) apart from
+    orders whose total disagrees with its lines; NULL differences (a line
+    without a price) form one bucket.
+    """
+    return (order_total_reconciliation(o, i)
+            .groupBy("difference").agg(F.count(F.lit(1)).alias("n_orders"))
+            .orderBy(F.desc("n_orders"), F.asc_nulls_first("difference")))
+
+
+ORDER_TOTAL_DIFFERENCES_SQL = f"""
+SELECT difference, count(*) AS n_orders FROM ({ORDER_TOTAL_RECONCILIATION_SQL}) GROUP BY difference
+"""

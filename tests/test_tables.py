@@ -97,3 +97,11 @@ def test_publish_view_stacks(spark, sf001):
     base = publish_view(fl.completed(f), "completed_flights_view")
     top = publish_view(base.groupBy("airline").count(), "completed_per_airline_view")
     assert top.agg(F.sum("count")).first()[0] == spark.table("completed_flights_view").count()
+
+
+def test_distinct_domain_sorts_nulls_first(spark):
+    from tallybook.operators.profile import distinct_domain
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (1, "a"), (3, None)], "x int, y string")
+    assert [tuple(r) for r in distinct_domain(df, ["x"]).collect()] == [(None,), (3,), (1,)]
+    assert [tuple(r) for r in distinct_domain(df, ["x", "y"], descending=False).collect()] == [
+        (None, "b"), (1, "a"), (3, None)]
