@@ -254,8 +254,9 @@ def underperforming_discounted_products(i: DataFrame, p: DataFrame) -> DataFrame
     """Products whose discounted-line revenue is below the category's rounded mean product revenue.
 
     Line revenue uses the price paid. The category mean is over products with
-    lines, each product's total line revenue being one vote; a window over one
-    row per product computes it without joining back.
+    lines, each product's total line revenue being one vote. It is a grouped
+    aggregate (one row per category) joined back to the products, so no task
+    ever holds a whole category.
     """
     rev = F.col("quantity") * F.col("unit_price")
     per_product = (i.where(F.col("product_id").isNotNull())
@@ -263,13 +264,14 @@ def underperforming_discounted_products(i: DataFrame, p: DataFrame) -> DataFrame
                    .agg(F.sum(rev).alias("total"),
                         F.sum(F.when(F.col("discount") > 0, rev)).alias("sales"),
                         F.count_if(F.col("discount") > 0).alias("n_disc"))
-                   .join(p.select("product_id", "category"), "product_id")
+                   .join(catalogue(p, "category"), "product_id")
                    .where(F.col("category").isNotNull()))
-    w = Window.partitionBy("category")
-    scored = per_product.withColumn(
-        "avg_sales", half_up_div(F.sum("total").over(w), F.count("total").over(w), 2, 29))
-    return (scored.where((F.col("n_disc") > 0) & F.col("sales").isNotNull()
-                         & (F.col("sales") < F.col("avg_sales")))
+    # One row per category; adaptive execution broadcasts it once its measured size is small.
+    means = per_product.groupBy("category").agg(
+        half_up_div(F.sum("total"), F.count("total"), 2, 29).alias("avg_sales"))
+    return (per_product.join(means, "category")
+            .where((F.col("n_disc") > 0) & F.col("sales").isNotNull()
+                   & (F.col("sales") < F.col("avg_sales")))
             .select("product_id", "category", F.col("sales").cast("decimal(25,2)").alias("sales"),
                     "avg_sales")
             .orderBy("product_id"))

@@ -634,22 +634,67 @@ WHERE r <= 1
 """
 
 
-def top_product_pairs(i: DataFrame, n: int = 10) -> DataFrame:
-    """The ``n`` product pairs found together in the most orders (market basket).
+# Baskets with more distinct products than this are not paired row by row.
+PAIR_BASKET_LIMIT = 200
 
-    Baskets are reduced to distinct (order, product) first, so repeated lines
-    and re-sent rows do not add pairs; the self-join is on the order key, which
-    spreads the hot product's pairs across all orders that contain it.
-    """
-    basket = (i.select("order_id", "product_id")
-              .where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
-              .distinct())
+
+def _pairs(basket: DataFrame) -> DataFrame:
+    """(product_a, product_b, n_orders) over all pairs of each basket, product_a < product_b."""
     a = basket.select("order_id", F.col("product_id").alias("product_a"))
     b = basket.select("order_id", F.col("product_id").alias("product_b"))
     return (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
-            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders"))
-            .orderBy(F.desc("n_orders"), "product_a", "product_b")
-            .limit(n))
+            .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
+
+
+def top_product_pairs(i: DataFrame, n: int = 10, basket_limit: int = PAIR_BASKET_LIMIT) -> DataFrame:
+    """The ``n`` product pairs found together in the most orders (market basket).
+
+    Baskets are distinct (order, product) rows, so repeated lines do not add
+    pairs. Baskets of at most ``basket_limit`` products are paired directly,
+    so no basket emits more than ``basket_limit**2 / 2`` pairs. Larger baskets
+    are never paired whole: a pair can only reach the top ``n`` if its count
+    in small baskets plus the number of large baskets holding its rarer
+    product reaches ``floor``, the n-th best small-basket count. So large
+    baskets are paired only among products in at least ``floor`` large
+    baskets, and the pairs of small baskets that could still reach ``floor``
+    get their large-basket count by a join on the large baskets they share.
+    The result equals counting every pair of every basket.
+    """
+    lines = (i.select("order_id", "product_id")
+             .where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
+             .distinct())
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
+    sized = lines.join(sizes, "order_id")
+    small = sized.where(F.col("size") <= basket_limit).select("order_id", "product_id")
+    large = sized.where(F.col("size") > basket_limit).select("order_id", "product_id")
+    small_pairs = _pairs(small)
+
+    top = small_pairs.orderBy(F.desc("n_orders")).limit(n)
+    floor = top.agg(F.when(F.count(F.lit(1)) >= n, F.min("n_orders")).otherwise(0)).scalar()
+    in_large = large.groupBy("product_id").agg(F.count(F.lit(1)).alias("g"))
+    frequent = in_large.where(F.col("g") >= F.greatest(floor, F.lit(1))).select("product_id")
+    # Pairs inside large baskets among frequent products: their exact large-basket count.
+    large_frequent_pairs = _pairs(large.join(frequent, "product_id", "left_semi"))
+    # Small-basket pairs that could still reach the floor and have at least one
+    # product outside the frequent set get their large-basket count by join.
+    ga = in_large.select(F.col("product_id").alias("product_a"), F.col("g").alias("ga"))
+    gb = in_large.select(F.col("product_id").alias("product_b"), F.col("g").alias("gb"))
+    fa = frequent.select(F.col("product_id").alias("product_a"), F.lit(True).alias("fa"))
+    fb = frequent.select(F.col("product_id").alias("product_b"), F.lit(True).alias("fb"))
+    reach = F.col("n_orders") + F.least(F.coalesce("ga", F.lit(0)), F.coalesce("gb", F.lit(0)))
+    outside = (small_pairs.join(ga, "product_a", "left").join(gb, "product_b", "left")
+               .join(fa, "product_a", "left").join(fb, "product_b", "left")
+               .where((reach >= floor) & (F.col("ga") > 0) & (F.col("gb") > 0)
+                      & ~(F.coalesce("fa", F.lit(False)) & F.coalesce("fb", F.lit(False))))
+               .select("product_a", "product_b"))
+    la = large.select("order_id", F.col("product_id").alias("product_a"))
+    lb = large.select("order_id", F.col("product_id").alias("product_b"))
+    outside_large = (outside.join(la, "product_a").join(lb, ["order_id", "product_b"])
+                     .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
+    totals = (small_pairs.unionByName(large_frequent_pairs).unionByName(outside_large)
+              .groupBy("product_a", "product_b").agg(F.sum("n_orders").alias("n_orders")))
+    return (totals.orderBy(F.desc("n_orders"), "product_a", "product_b").limit(n)
+            .select("product_a", "product_b", F.col("n_orders").cast("long").alias("n_orders")))
 
 
 TOP_PRODUCT_PAIRS_SQL = """

@@ -50,19 +50,24 @@ def order_changes(orders: DataFrame) -> DataFrame:
     def track_current_order(key, batches, state):
         # Keep one order's current version (largest updated_us, state
         # included); when it changes, retract the old version from its day
-        # and add the new one to its day.
-        rows = pd.concat(list(batches), ignore_index=True)
-        best = rows.loc[rows["updated_us"].idxmax()]
+        # and add the new one to its day. Batches are folded one at a time,
+        # so an order with very many rows never sits in memory whole.
+        best_u = None
+        for pdf in batches:
+            u = pdf["updated_us"].to_numpy()
+            k = int(u.argmax())
+            if best_u is None or int(u[k]) > best_u:
+                best_u, day, cents = int(u[k]), int(pdf["order_day"].iat[k]), pdf["cents"].iat[k]
         old = state.get if state.exists else None
-        if old is not None and int(best["updated_us"]) <= int(old[3]):
+        if best_u is None or (old is not None and best_u <= int(old[3])):
             return
-        has_total = not pd.isna(best["cents"])
-        cents = int(best["cents"]) if has_total else 0
+        has_total = not pd.isna(cents)
+        value = int(cents) if has_total else 0
         out = []
         if old is not None:
             out.append((int(old[0]), -1, -int(bool(old[1])), -int(old[2])))
-        out.append((int(best["order_day"]), 1, int(has_total), cents))
-        state.update((int(best["order_day"]), has_total, cents, int(best["updated_us"])))
+        out.append((day, 1, int(has_total), value))
+        state.update((day, has_total, value, best_u))
         yield pd.DataFrame(out, columns=["order_day", "d_orders", "d_totals", "d_cents"])
 
     prepared = (orders.where(F.col("order_id").isNotNull())

@@ -107,3 +107,27 @@ def test_empty_input_gives_one_row(spark):
     assert rt.large_order_count(none).collect()[0][0] == 0
     summary = rt.order_value_summary(none).collect()
     assert len(summary) == 1 and tuple(summary[0]) == (None, None, None)
+
+
+def test_top_pairs_with_large_baskets_equal_full_count(spark, sf001):
+    import os
+
+    from tests.compare import check_against_sql
+    from tallybook.sources.tables import read_table
+    i = read_table(spark, sf001, "order_items")
+    # With a tiny basket limit most orders take the large-basket path.
+    for limit in (1, 2, 3):
+        check_against_sql(rt.top_product_pairs(i, basket_limit=limit), rt.TOP_PRODUCT_PAIRS_SQL, sf001)
+    check_against_sql(rt.top_product_pairs(i, n=200, basket_limit=2),
+                      rt.TOP_PRODUCT_PAIRS_SQL.replace("LIMIT 10", "LIMIT 200"), sf001)
+    assert os.path.isdir(sf001)
+
+
+def test_top_pairs_single_huge_basket(spark):
+    # One made-up order holds every product; two small orders repeat one pair.
+    rows = [(k, 1, p, 1, None, None) for k, p in enumerate(range(100, 160))]
+    rows += [(1000, 2, 101, 1, None, None), (1001, 2, 150, 1, None, None),
+             (1002, 3, 101, 1, None, None), (1003, 3, 150, 1, None, None)]
+    i = frame(spark, "order_items", rows)
+    got = [tuple(r) for r in rt.top_product_pairs(i, n=3, basket_limit=10).collect()]
+    assert got == [(101, 150, 3), (100, 101, 1), (100, 102, 1)]
