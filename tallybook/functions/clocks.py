@@ -41,10 +41,17 @@ def clock_minutes(c: Column | str) -> Column:
     return F.when(valid_clock(c), hhmm_minutes(c))
 
 
-def clock_text(c: Column | str) -> Column:
-    """'HH:MM:00' for a valid clock ('24:00:00' for 2400); NULL if invalid or NULL."""
+def clock_text(c: Column | str, strict: bool = False) -> Column:
+    """'HH:MM:00' for a valid clock ('24:00:00' for 2400); NULL if invalid or NULL.
+
+    With ``strict`` an invalid (non-NULL) clock raises an error instead.
+    """
     c = _col(c)
-    return F.when(valid_clock(c), F.format_string("%02d:%02d:00", clock_hours(c), c % 100))
+    text = F.when(valid_clock(c), F.format_string("%02d:%02d:00", clock_hours(c), c % 100))
+    if strict:
+        bad = F.raise_error(F.concat(F.lit("invalid HHMM clock: "), c.cast("string")))
+        text = text.when(c.isNotNull(), bad)
+    return text
 
 
 def minutes_text(m: Column | str) -> Column:

@@ -13,26 +13,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def primary_key_violations(df: DataFrame, table_name: str, key: str) -> DataFrame:
-    """Key values stored more than once, and one row for all NULL keys.
+def primary_key_violations(df: DataFrame, table_name: str, key: str | list[str]) -> DataFrame:
+    """Key values stored more than once, and one row for all keys with a NULL part.
 
-    Columns: table_name, key_value (the key as text, NULL for the NULL
+    ``key`` is one column or a list of columns. Columns: table_name,
+    key_value (the key as text, parts joined by '|'; NULL for the NULL
     group), n_rows, violation ('duplicate' or 'null').
     """
-    counts = df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n_rows"))
-    return (counts.where(F.col("k").isNull() | (F.col("n_rows") > 1))
-            .select(F.lit(table_name).alias("table_name"),
-                    F.col("k").cast("string").alias("key_value"), "n_rows",
-                    F.when(F.col("k").isNull(), "null").otherwise("duplicate").alias("violation")))
-
-
-def duplicate_key_count(df: DataFrame, key: str) -> DataFrame:
-    """One row: distinct non-null keys stored more than once, plus 1 if any key is NULL."""
-    counts = df.groupBy(F.col(key).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(
-        (F.count_if(F.col("k").isNotNull() & (F.col("n") > 1))
-         + F.when(F.count_if(F.col("k").isNull()) > 0, 1).otherwise(0)).cast("long")
-        .alias("n_duplicate_keys"))
+    cols = [key] if isinstance(key, str) else list(key)
+    has_null = F.lit(False)
+    for c in cols:
+        has_null = has_null | F.col(c).isNull()
+    text = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
+    counts = (df.groupBy(F.when(has_null, F.lit(None)).otherwise(text).alias("key_value"))
+              .agg(F.count(F.lit(1)).alias("n_rows")))
+    return (counts.where(F.col("key_value").isNull() | (F.col("n_rows") > 1))
+            .select(F.lit(table_name).alias("table_name"), "key_value", "n_rows",
+                    F.when(F.col("key_value").isNull(), "null").otherwise("duplicate")
+                    .alias("violation")))
 
 
 def orphan_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:

@@ -98,10 +98,10 @@ FROM flights WHERE dep_time IS NOT NULL AND arr_time IS NOT NULL
 """
 
 
-def clock_times(f: DataFrame) -> DataFrame:
-    """Departure clocks as 'HH:MM:00' text; impossible values give NULL."""
+def clock_times(f: DataFrame, strict: bool = False) -> DataFrame:
+    """Departure clocks as 'HH:MM:00' text; impossible values give NULL (or raise if ``strict``)."""
     return (f.where(F.col("dep_time").isNotNull())
-            .select("dep_time", clock_text("dep_time").alias("dep_time_f")))
+            .select("dep_time", clock_text("dep_time", strict).alias("dep_time_f")))
 
 
 CLOCK_TIMES_SQL = f"""

@@ -52,3 +52,23 @@ def test_percent_half_up(spark):
     df = spark.createDataFrame([(1, 8), (1, 32), (2, 3), (0, 0), (5, 5)], "p long, t long")
     got = [r[0] for r in df.select(percent_half_up(F.col("p"), F.col("t"))).collect()]
     assert got == [12.5, 3.13, 66.67, None, 100.0]
+
+
+def test_strict_clock_text_raises(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    ok = spark.createDataFrame([(845,), (None,)], "v int")
+    assert [r[0] for r in ok.select(clock_text("v", strict=True)).collect()] == ["08:45:00", None]
+    bad = spark.createDataFrame([(999,)], "v int")
+    with pytest.raises(PySparkException):
+        bad.select(clock_text("v", strict=True)).collect()
+
+
+def test_composite_primary_key(spark):
+    from tallybook.operators.keys import primary_key_violations
+
+    df = spark.createDataFrame([(1, 1), (1, 1), (1, 2), (None, 3), (2, None)], "a long, b long")
+    got = sorted((r["key_value"] or "", r["n_rows"], r["violation"])
+                 for r in primary_key_violations(df, "t", ["a", "b"]).collect())
+    assert got == [("", 2, "null"), ("1|1", 2, "duplicate")]
