@@ -18,7 +18,7 @@ from tallybook.operators.keys import orphan_keys, primary_key_violations
 from tallybook.operators.latest import drop_resent, latest_rows
 from tallybook.operators.profile import column_profile, distinct_values
 from tallybook.sources.schemas import COLUMNS, FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, SHOP_TABLES
-from tallybook.sources.tables import read_table, write_snapshot
+from tallybook.sources.tables import path_exists, read_table, write_snapshot
 from tallybook.sources.versioned import read_latest, write_version
 
 
@@ -112,13 +112,16 @@ def shop_key_summary(tables: dict[str, DataFrame]) -> DataFrame:
 def retail_snapshot_load(spark: SparkSession, root: str, target: str) -> DataFrame:
     """Copy the five shop tables to ``target/<table>`` and report their key health.
 
-    Every table is read with its declared schema and written unchanged; an
-    existing target table makes the job fail before anything of that table is
-    written. The key summary is computed from the written copies.
+    Every table is read with its declared schema and written unchanged. If
+    any of the five targets already exists the job fails before writing
+    anything. The key summary is computed from the written copies.
     """
+    paths = {name: f"{target.rstrip('/')}/{name}" for name in SHOP_TABLES}
+    taken = [p for p in paths.values() if path_exists(spark, p)]
+    if taken:
+        raise FileExistsError(f"snapshot target already exists: {', '.join(taken)}")
     copies = {}
-    for name in SHOP_TABLES:
-        path = f"{target.rstrip('/')}/{name}"
+    for name, path in paths.items():
         write_snapshot(read_table(spark, root, name), path)
         copies[name] = spark.read.schema(SCHEMAS[name]).parquet(path)
     return shop_key_summary(copies)

@@ -48,6 +48,13 @@ def scan_table(spark: SparkSession, root: str, name: str, limit: int | None = No
     return df.limit(limit) if limit is not None else df
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def write_snapshot(df: DataFrame, target: str) -> None:
     """Copy every row unchanged to ``target``; fail, writing nothing, if it exists."""
     df.write.mode("errorifexists").parquet(target)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallybook.plans import audit as au
@@ -28,9 +27,15 @@ def test_snapshot_refuses_existing_target(spark, sf001, scratch_dir):
     assert set(summary) == {"customers", "products", "shop_orders", "order_items", "promotions"}
     assert summary["products"][2] == 0 and summary["customers"][2] == 0
     before = sorted(os.listdir(target))
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         qu.retail_snapshot_load(spark, sf001, target)
     assert sorted(os.listdir(target)) == before
+    # One existing table is enough to refuse, and nothing else is written.
+    partial = os.path.join(scratch_dir, "partial")
+    os.makedirs(os.path.join(partial, "promotions"))
+    with pytest.raises(FileExistsError):
+        qu.retail_snapshot_load(spark, sf001, partial)
+    assert os.listdir(partial) == ["promotions"]
     copy = spark.read.parquet(os.path.join(target, "order_items"))
     assert copy.exceptAll(read_table(spark, sf001, "order_items")).count() == 0
 
