@@ -110,3 +110,12 @@ def test_distinct_domain_sorts_nulls_first(spark):
     assert [tuple(r) for r in distinct_domain(df, ["x"]).collect()] == [(None,), (3,), (1,)]
     assert [tuple(r) for r in distinct_domain(df, ["x", "y"], descending=False).collect()] == [
         (None, "b"), (1, "a"), (3, None)]
+
+
+def test_column_profile_of_empty_and_odd_values(spark):
+    from tallybook.operators.profile import column_profile
+    df = spark.createDataFrame([(0.0, "a"), (-0.0, "a"), (None, "A"), (1.5, None)], "x double, y string")
+    got = [tuple(r[1:]) for r in column_profile(df, "t").orderBy("position").collect()]
+    assert got == [(1, "x", "double", 4, 1, 2), (2, "y", "string", 4, 1, 2)]
+    empty = [tuple(r[1:]) for r in column_profile(df.where("false"), "t").orderBy("position").collect()]
+    assert empty == [(1, "x", "double", 0, 0, 0), (2, "y", "string", 0, 0, 0)]
