@@ -20,10 +20,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor
 
 from tallybook.functions.exact import percent_half_up
 from tallybook.plans.flights import utc_frame
@@ -40,44 +39,71 @@ ORDER_CHANGE = "order_day int, d_orders long, d_totals long, d_cents long"
 DAILY_REVENUE = "order_day int, n_orders long, n_totals long, cents long"
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Make new streaming queries of this session keep their state in RocksDB.
+
+    ``transformWithState`` requires it, and it is the provider to use for
+    large state on a cluster anyway: state lives on local disk next to the
+    task and is snapshotted to the checkpoint, instead of on the JVM heap.
+    A query restarted from a checkpoint keeps the provider it started with.
+    """
+    if spark.conf.get(STATE_PROVIDER_CONF, None) != ROCKSDB_PROVIDER:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def order_changes(orders: DataFrame) -> DataFrame:
     """Daily changes caused by order rows, one current version per order_id.
 
-    The per-order function is a closure so it is shipped to the Python
-    workers by value and needs nothing but pandas there.
+    Spark's ``transformWithState`` keeps each order's current version in the
+    state store. The processor class is defined here, inside the function,
+    so it is shipped to the Python workers by value and needs nothing from
+    this package there. It receives plain rows: an order has few versions,
+    and per-row tuples are cheaper than building a pandas frame per order.
+    The session must use the RocksDB state store (``use_rocksdb_state``).
     """
 
-    def track_current_order(key, batches, state):
-        # Keep one order's current version (largest updated_us, state
-        # included); when it changes, retract the old version from its day
-        # and add the new one to its day. Batches are folded one at a time,
-        # so an order with very many rows never sits in memory whole.
-        best_u = None
-        for pdf in batches:
-            u = pdf["updated_us"].to_numpy()
-            k = int(u.argmax())
-            if best_u is None or int(u[k]) > best_u:
-                best_u, day, cents = int(u[k]), int(pdf["order_day"].iat[k]), pdf["cents"].iat[k]
-        old = state.get if state.exists else None
-        if best_u is None or (old is not None and best_u <= int(old[3])):
-            return
-        has_total = not pd.isna(cents)
-        value = int(cents) if has_total else 0
-        out = []
-        if old is not None:
-            out.append((int(old[0]), -1, -int(bool(old[1])), -int(old[2])))
-        out.append((day, 1, int(has_total), value))
-        state.update((day, has_total, value, best_u))
-        yield pd.DataFrame(out, columns=["order_day", "d_orders", "d_totals", "d_cents"])
-
+    class CurrentOrder(StatefulProcessor):
+        """Keep one order's current version (largest updated_us, state
+        included); when it changes, retract the old version from its day and
+        add the new one to its day."""
+
+        def init(self, handle):
+            self.current = handle.getValueState("current", ORDER_STATE)
+
+        def handleInputRows(self, key, rows, timerValues):
+            best = None
+            for row in rows:
+                if best is None or row.updated_us > best.updated_us:
+                    best = row
+            old = self.current.get()
+            if best is None or (old is not None and best.updated_us <= old[3]):
+                return
+            has_total = best.cents is not None
+            value = best.cents if has_total else 0
+            if old is not None:
+                yield Row(order_day=old[0], d_orders=-1, d_totals=-int(bool(old[1])),
+                          d_cents=-old[2])
+            yield Row(order_day=best.order_day, d_orders=1, d_totals=int(has_total),
+                      d_cents=value)
+            self.current.update((best.order_day, has_total, value, best.updated_us))
+
+        def close(self):
+            pass
+
+    # A missing updated_at ranks below every real one, so such a row is the
+    # current version only while its order has no dated row.
     prepared = (orders.where(F.col("order_id").isNotNull())
                 .select("order_id",
                         F.datediff("order_date", F.lit(EPOCH)).alias("order_day"),
                         (F.col("total_amount") * 100).cast("long").alias("cents"),
-                        F.unix_micros("updated_at").alias("updated_us")))
-    return prepared.groupBy("order_id").applyInPandasWithState(
-        track_current_order, outputStructType=ORDER_CHANGE, stateStructType=ORDER_STATE,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+                        F.coalesce(F.unix_micros("updated_at"), F.lit(-(2 ** 63)))
+                        .alias("updated_us")))
+    return prepared.groupBy("order_id").transformWithState(
+        CurrentOrder(), outputStructType=ORDER_CHANGE, outputMode="Append", timeMode="None")
 
 
 def _merge_batch(target: str, key: str, changes: DataFrame, sums: dict[str, str],
@@ -99,6 +125,7 @@ def run_daily_revenue(spark: SparkSession, root: str, target: str, checkpoint: s
     (``availableNow``); run it again later, with the same ``target`` and
     ``checkpoint``, to take in new files.
     """
+    use_rocksdb_state(spark)
     changes = order_changes(stream_table(spark, root, "shop_orders", max_files_per_trigger))
     sums = {"d_orders": "n_orders", "d_totals": "n_totals", "d_cents": "cents"}
     query = (changes.writeStream
@@ -153,6 +180,7 @@ def audit_changes(flights: DataFrame, airports: DataFrame, tolerance: int = 1) -
 def run_flight_audit(spark: SparkSession, root: str, target: str, checkpoint: str,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all available flights files and return the daily UTC mismatch rate."""
+    use_rocksdb_state(spark)
     airports = read_table(spark, root, "airports")
     changes = audit_changes(stream_table(spark, root, "flights", max_files_per_trigger), airports)
     sums = {"d_total": "total_flights", "d_different": "different_flights"}
