@@ -25,7 +25,7 @@ import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.exact import mean_half_up
@@ -650,49 +650,100 @@ def top_product_pairs(i: DataFrame, n: int = 10, basket_limit: int = PAIR_BASKET
     """The ``n`` product pairs found together in the most orders (market basket).
 
     Baskets are distinct (order, product) rows, so repeated lines do not add
-    pairs. Baskets of at most ``basket_limit`` products are paired directly,
-    so no basket emits more than ``basket_limit**2 / 2`` pairs. Larger baskets
-    are never paired whole: a pair can only reach the top ``n`` if its count
-    in small baskets plus the number of large baskets holding its rarer
-    product reaches ``floor``, the n-th best small-basket count. So large
-    baskets are paired only among products in at least ``floor`` large
-    baskets, and the pairs of small baskets that could still reach ``floor``
-    get their large-basket count by a join on the large baskets they share.
-    The result equals counting every pair of every basket.
+    pairs. Pairs rank by order count, then by product ids. Baskets of at most
+    ``basket_limit`` products are paired directly, so no basket emits more
+    than ``basket_limit**2 / 2`` pairs. Larger baskets are only paired where a
+    pair could still enter the top ``n``:
+
+    * A bar: the ``n``-th best of known pairs ranked by a lower bound of their
+      count, namely their small-basket count plus the large baskets in which
+      they join the basket's smallest product to another (one row per line).
+      Every pair of the top ``n`` ranks at least as high as the bar.
+    * A pair's count is at most its small-basket count plus ``g`` of its
+      rarer product, ``g`` being the number of large baskets holding it. In
+      large baskets, products with ``g`` above the bar's count are paired with
+      each other; a product with ``g`` equal to it only in pairs that win the
+      tie-break against the bar (smaller first product). Other small-basket
+      pairs that could still reach the bar get their large-basket count by a
+      join on the large baskets they share.
+
+    The result equals counting every pair of every basket. With
+    ``basket_limit >= n`` every large basket alone yields ``n`` known pairs,
+    so large baskets are never paired whole unless all their products are
+    that frequent.
     """
     lines = (i.select("order_id", "product_id")
              .where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
              .distinct())
-    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"),
+                                          F.min("product_id").alias("first"))
     sized = lines.join(sizes, "order_id")
     small = sized.where(F.col("size") <= basket_limit).select("order_id", "product_id")
-    large = sized.where(F.col("size") > basket_limit).select("order_id", "product_id")
+    large = sized.where(F.col("size") > basket_limit).select("order_id", "product_id", "first")
     small_pairs = _pairs(small)
 
-    top = small_pairs.orderBy(F.desc("n_orders")).limit(n)
-    floor = top.agg(F.when(F.count(F.lit(1)) >= n, F.min("n_orders")).otherwise(0)).scalar()
+    first_pairs = (large.where(F.col("product_id") > F.col("first"))
+                   .groupBy(F.col("first").alias("product_a"), F.col("product_id").alias("product_b"))
+                   .agg(F.count(F.lit(1)).alias("n_orders")))
+    known = (small_pairs.unionByName(first_pairs)
+             .groupBy("product_a", "product_b").agg(F.sum("n_orders").alias("n_orders")))
+    top = known.orderBy(F.desc("n_orders"), "product_a", "product_b").limit(n)
+    # The lowest-ranked of the top n: smallest count, then largest ids.
+    rank_low = F.struct(F.col("n_orders"), -F.col("product_a"), -F.col("product_b"))
+    bar = top.agg(F.count(F.lit(1)).alias("k"),
+                  F.min_by(F.struct("n_orders", "product_a", "product_b"), rank_low).alias("w")).first()
+    if bar["k"] >= n and n > 0:
+        c, a_bar, b_bar = int(bar["w"]["n_orders"]), bar["w"]["product_a"], bar["w"]["product_b"]
+    else:
+        c, a_bar, b_bar = 0, None, None
+
+    def wins_tie(a: Column, b: Column) -> Column:
+        if a_bar is None:
+            return F.lit(False)
+        return (a < F.lit(a_bar)) | ((a == F.lit(a_bar)) & (b <= F.lit(b_bar)))
+
     in_large = large.groupBy("product_id").agg(F.count(F.lit(1)).alias("g"))
-    frequent = in_large.where(F.col("g") >= F.greatest(floor, F.lit(1))).select("product_id")
-    # Pairs inside large baskets among frequent products: their exact large-basket count.
-    large_frequent_pairs = _pairs(large.join(frequent, "product_id", "left_semi"))
-    # Small-basket pairs that could still reach the floor and have at least one
-    # product outside the frequent set get their large-basket count by join.
+    candidates = (large.join(in_large, "product_id")
+                  .where(F.col("g") >= max(c, 1)).select("order_id", "product_id", "g"))
+    # Pairs of products both above the bar's count: their exact large-basket count.
+    hot_pairs = _pairs(candidates.where(F.col("g") > c).select("order_id", "product_id"))
+    pieces = [small_pairs, hot_pairs]
+    if a_bar is not None:
+        # Pairs with a product exactly at the bar's count can only tie it,
+        # so only those whose first product is at most the bar's are paired.
+        # The few such rows per basket are the buffered side of the join.
+        firsts = (candidates.where(F.col("product_id") <= F.lit(a_bar))
+                  .select("order_id", F.col("product_id").alias("product_a"), F.col("g").alias("ga")))
+        seconds = candidates.select("order_id", F.col("product_id").alias("product_b"),
+                                    F.col("g").alias("gb"))
+        tie_pairs = (seconds.join(firsts, "order_id")
+                     .where((F.col("product_a") < F.col("product_b"))
+                            & ((F.col("ga") == c) | (F.col("gb") == c)))
+                     .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
+        pieces.append(tie_pairs)
+
+    # Small-basket pairs not counted above that could still reach the bar.
     ga = in_large.select(F.col("product_id").alias("product_a"), F.col("g").alias("ga"))
     gb = in_large.select(F.col("product_id").alias("product_b"), F.col("g").alias("gb"))
-    fa = frequent.select(F.col("product_id").alias("product_a"), F.lit(True).alias("fa"))
-    fb = frequent.select(F.col("product_id").alias("product_b"), F.lit(True).alias("fb"))
-    reach = F.col("n_orders") + F.least(F.coalesce("ga", F.lit(0)), F.coalesce("gb", F.lit(0)))
+    pa, pb = F.col("product_a"), F.col("product_b")
+    g_a, g_b = F.coalesce("ga", F.lit(0)), F.coalesce("gb", F.lit(0))
+    reach = F.col("n_orders") + F.least(g_a, g_b)
+    paired_as_tie = (pa <= F.lit(a_bar)) if a_bar is not None else F.lit(False)
+    counted = ((g_a >= max(c, 1)) & (g_b >= max(c, 1))
+               & (((g_a > c) & (g_b > c)) | paired_as_tie))
     outside = (small_pairs.join(ga, "product_a", "left").join(gb, "product_b", "left")
-               .join(fa, "product_a", "left").join(fb, "product_b", "left")
-               .where((reach >= floor) & (F.col("ga") > 0) & (F.col("gb") > 0)
-                      & ~(F.coalesce("fa", F.lit(False)) & F.coalesce("fb", F.lit(False))))
+               .where((g_a > 0) & (g_b > 0) & ~counted
+                      & ((reach > c) | ((reach == c) & wins_tie(pa, pb))))
                .select("product_a", "product_b"))
     la = large.select("order_id", F.col("product_id").alias("product_a"))
     lb = large.select("order_id", F.col("product_id").alias("product_b"))
-    outside_large = (outside.join(la, "product_a").join(lb, ["order_id", "product_b"])
-                     .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
-    totals = (small_pairs.unionByName(large_frequent_pairs).unionByName(outside_large)
-              .groupBy("product_a", "product_b").agg(F.sum("n_orders").alias("n_orders")))
+    pieces.append(outside.join(la, "product_a").join(lb, ["order_id", "product_b"])
+                  .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
+
+    totals = pieces[0]
+    for piece in pieces[1:]:
+        totals = totals.unionByName(piece)
+    totals = totals.groupBy("product_a", "product_b").agg(F.sum("n_orders").alias("n_orders"))
     return (totals.orderBy(F.desc("n_orders"), "product_a", "product_b").limit(n)
             .select("product_a", "product_b", F.col("n_orders").cast("long").alias("n_orders")))
 

@@ -131,3 +131,41 @@ def test_top_pairs_single_huge_basket(spark):
     i = frame(spark, "order_items", rows)
     got = [tuple(r) for r in rt.top_product_pairs(i, n=3, basket_limit=10).collect()]
     assert got == [(101, 150, 3), (100, 101, 1), (100, 102, 1)]
+
+
+def _brute_top_pairs(rows, n):
+    from collections import Counter
+    from itertools import combinations
+    baskets: dict = {}
+    for _, order, product, *_ in rows:
+        if order is not None and product is not None:
+            baskets.setdefault(order, set()).add(product)
+    counts = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
+    return sorted(((a, b, k) for (a, b), k in counts.items()), key=lambda t: (-t[2], t[0], t[1]))[:n]
+
+
+def test_top_pairs_match_brute_force_on_tied_and_disjoint_baskets(spark):
+    import random
+
+    rng = random.Random(7)
+    cases = []
+    # Made-up baskets: large ones sharing no product, so every pair ties at 1.
+    disjoint = [(o, p) for o in range(6) for p in range(o * 20, o * 20 + 8 + o)]
+    cases.append(disjoint)
+    # Large baskets overlapping on a few products, plus small baskets and repeats.
+    mixed = [(o, p) for o in range(8) for p in rng.sample(range(40), rng.randint(2, 15))]
+    mixed += [(100 + o, p) for o in range(30) for p in rng.sample(range(40), rng.randint(1, 3))]
+    mixed += mixed[:10]
+    cases.append(mixed)
+    # Every product in the same number of large baskets: ties at the bar.
+    even = [(o, (o + d) % 12) for o in range(12) for d in range(6)]
+    cases.append(even)
+    for pairs in cases:
+        rows = [(k, o, p, 1, None, None) for k, (o, p) in enumerate(pairs)]
+        rows.append((len(rows), None, 3, 1, None, None))
+        rows.append((len(rows) + 1, 2, None, 1, None, None))
+        i = frame(spark, "order_items", rows)
+        for n in (1, 4, 10):
+            for limit in (1, 3, 5):
+                got = [tuple(r) for r in rt.top_product_pairs(i, n=n, basket_limit=limit).collect()]
+                assert got == _brute_top_pairs(rows, n), (n, limit)
