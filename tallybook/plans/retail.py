@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from tallybook.functions.exact import mean_half_up
 from tallybook.operators.joins import bounded_broadcast
+from tallybook.session import shared_dir
 from tallybook.plans.sql_text import half_up
 
 DEFAULT_AS_OF = dt.date(2025, 10, 31)
@@ -677,22 +678,38 @@ def top_product_pairs(i: DataFrame, n: int = 10, basket_limit: int = PAIR_BASKET
              .distinct())
     sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"),
                                           F.min("product_id").alias("first"))
-    sized = lines.join(sizes, "order_id")
+    # Every step below reads the sized lines, so they are computed once and
+    # checkpointed to the session's shared folder.
+    shared_dir(i.sparkSession)
+    sized = lines.join(sizes, "order_id").checkpoint()
     small = sized.where(F.col("size") <= basket_limit).select("order_id", "product_id")
     large = sized.where(F.col("size") > basket_limit).select("order_id", "product_id", "first")
-    small_pairs = _pairs(small)
+    # Read by the bar and by the final count: paired once.
+    small_pairs = _pairs(small).checkpoint()
 
+    ranking = [F.desc("n_orders"), "product_a", "product_b"]
+    # The lowest-ranked of the top n: smallest count, then largest ids.
+    rank_low = F.struct(F.col("n_orders"), -F.col("product_a"), -F.col("product_b"))
+
+    def nth_best(known: DataFrame):
+        top = known.orderBy(*ranking).limit(n)
+        return top.agg(F.count(F.lit(1)).alias("k"),
+                       F.min_by(F.struct("n_orders", "product_a", "product_b"), rank_low)
+                       .alias("w")).first()
+
+    # The top n of each lower-bound source are enough, a pair's bound being
+    # either source alone or both summed (their baskets are disjoint). The
+    # large-basket source keeps the bar's first product small when many
+    # pairs tie, which is what limits the tie pairs below.
     first_pairs = (large.where(F.col("product_id") > F.col("first"))
                    .groupBy(F.col("first").alias("product_a"), F.col("product_id").alias("product_b"))
                    .agg(F.count(F.lit(1)).alias("n_orders")))
-    known = (small_pairs.unionByName(first_pairs)
-             .groupBy("product_a", "product_b").agg(F.sum("n_orders").alias("n_orders")))
-    top = known.orderBy(F.desc("n_orders"), "product_a", "product_b").limit(n)
-    # The lowest-ranked of the top n: smallest count, then largest ids.
-    rank_low = F.struct(F.col("n_orders"), -F.col("product_a"), -F.col("product_b"))
-    bar = top.agg(F.count(F.lit(1)).alias("k"),
-                  F.min_by(F.struct("n_orders", "product_a", "product_b"), rank_low).alias("w")).first()
-    if bar["k"] >= n and n > 0:
+    bar = None
+    if n > 0:
+        bar = nth_best(small_pairs.orderBy(*ranking).limit(n)
+                       .unionByName(first_pairs.orderBy(*ranking).limit(n))
+                       .groupBy("product_a", "product_b").agg(F.sum("n_orders").alias("n_orders")))
+    if bar is not None and bar["k"] >= n:
         c, a_bar, b_bar = int(bar["w"]["n_orders"]), bar["w"]["product_a"], bar["w"]["product_b"]
     else:
         c, a_bar, b_bar = 0, None, None
