@@ -84,6 +84,9 @@ def test_late_restatement_replaces_earlier_version(spark, scratch_dir):
            for r in inc.run_daily_revenue(spark, root, target, checkpoint).collect()}
     # Order 1 is now cancelled (total 0); order 2's older row arrived late and changes nothing.
     assert got == {dt.date(2025, 1, 5): (2, D("40.00")), dt.date(2025, 1, 6): (1, None)}
+    # The per-order state lives in RocksDB, as recorded in the checkpoint's batch metadata.
+    with open(os.path.join(checkpoint, "offsets", "0")) as fh:
+        assert inc.ROCKSDB_PROVIDER in fh.read()
 
 
 def test_flight_audit_counts_resent_records_once(spark, scratch_dir):
