@@ -25,10 +25,8 @@ from pyspark.sql import functions as F
 
 from tallybook.llm.components import connected_components
 from tallybook.llm.storage import stored
-from tallybook.llm.words import NON_SPACE, TextBlock, blocks, mix, shingle_sets
+from tallybook.llm.words import NON_SPACE, PARTS, TextBlock, blocks, mix, shingle_sets, whole_parts
 
-#: Shingle hashes are dealt into this many parts for counting and joining.
-PARTS = 4096
 #: A token is a frequency class (5 bits) followed by 45 bits of the shingle's hash: sorting tokens puts rare shingles first.
 HASH_BITS = np.uint64(45)
 _HASH_MASK = np.uint64((1 << 45) - 1)
@@ -71,21 +69,6 @@ def _deal(keys: np.ndarray, docs: np.ndarray | None, shift: int) -> pa.RecordBat
                                        pa.array([docs[c].tobytes() for c in cuts])], names=["part", "keys", "docs"])
 
 
-def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
-    """From rows sorted by part: each part with its byte strings joined."""
-    last, held = -1, []
-    for batch in batches:
-        for part, *values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if part != last:
-                if held:
-                    yield last, [b"".join(h) for h in held]
-                last, held = part, [[] for _ in values]
-            for h, v in zip(held, values, strict=True):
-                h.append(v)
-    if held:
-        yield last, [b"".join(h) for h in held]
-
-
 def frequent_shingles(docs: DataFrame, rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles (first 40 bits of their hashes, in order) and their frequency classes.
 
@@ -107,7 +90,7 @@ def frequent_shingles(docs: DataFrame, rule: Similarity) -> tuple[np.ndarray, np
             yield _deal(np.concatenate(held), None, 28)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, (keys,) in _whole_parts(batches):
+        for part, (keys,) in whole_parts(batches):
             ordered = np.sort(np.frombuffer(keys, np.uint32))
             begins = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
             n = np.diff(np.r_[begins, len(ordered)])
@@ -217,7 +200,7 @@ def _prefix_links(classes: DataFrame) -> DataFrame:
 
     def far(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
-        for _, (keys, docs, links) in _whole_parts(batches):
+        for _, (keys, docs, links) in whole_parts(batches):
             held += [stars(np.frombuffer(keys, np.uint64), np.frombuffer(docs, np.int64))[2], np.frombuffer(links, np.int64).reshape(-1, 2)]
             n += len(held[-1]) + len(held[-2])
             if n >= _BUFFER // 4:

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 #: Texts are taken in blocks of about this many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 1 << 21
 
+#: Hashes are dealt into this many parts where equal ones must meet.
+PARTS = 4096
+
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLE_BASE = np.uint64(0xD1342543DE82EF95)
 
@@ -209,3 +212,18 @@ def blocks(column: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int
 def column_or_null(df: DataFrame, name: str, kind: str = "string") -> Column:
     """The named column, or NULL where the table has none."""
     return F.col(f"`{name}`") if name in df.columns else F.lit(None).cast(kind)
+
+
+def whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[bytes]]]:
+    """From rows sorted by part: each part with its byte strings joined."""
+    last, held = -1, []
+    for batch in batches:
+        for part, *values in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if part != last:
+                if held:
+                    yield last, [b"".join(h) for h in held]
+                last, held = part, [[] for _ in values]
+            for h, v in zip(held, values, strict=True):
+                h.append(v)
+    if held:
+        yield last, [b"".join(h) for h in held]
