@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.select("a", "b").union(links.select("b", "a"))
         parents = stored(both.groupBy("a").agg(F.min(order("b")).alias("first"))
                          .select(F.col("a").alias("node"), F.least(order("a"), F.col("first"))["node"].alias("root")), "parents")
-        step = parents.withColumnsRenamed({"node": "root", "root": "next"})
+        step = parents.toDF("root", "next")
         roots = parents if roots is None else stored(
             roots.join(step, "root", "left").select("node", F.coalesce("next", "root").alias("root")), "roots")
         a, b = parents.toDF("a", "first"), parents.toDF("b", "second")
