@@ -41,14 +41,14 @@ class Similarity:
     """Two sets link if percent * union <= 100 * intersection.
 
     shingle: words in a shingle. known_shingles: how many frequent shingles
-    all tasks are told; the others count as rare, which costs time but no
-    link. most_matches: largest number of shared prefix shingles asked for.
+    all tasks are told with their frequency; of the others they only know
+    whether they repeat, which costs time but no link. most_matches: largest number of shared prefix shingles asked for.
     block_docs, block_shingles: size of a block of documents compared at once.
     """
 
     shingle: int = 5
     percent: int = 75
-    known_shingles: int = 1 << 21
+    known_shingles: int = 1 << 19
     most_matches: int = 8
     block_docs: int = 1000
     block_shingles: int = 2_000_000
@@ -69,11 +69,38 @@ def _deal(keys: np.ndarray, docs: np.ndarray | None, shift: int) -> pa.RecordBat
                                        pa.array([docs[c].tobytes() for c in cuts])], names=["part", "keys", "docs"])
 
 
-def frequent_shingles(docs: DataFrame, rule: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles (first 40 bits of their hashes, in order) and their frequency classes.
+@dataclass(frozen=True)
+class Frequencies:
+    """How often shingles occur, in bounded memory.
 
-    All shingles of all documents are counted. Hashes spread evenly over the
-    parts, so each part keeps its most frequent ones up to an equal quota.
+    keys, classes: first 40 bits of the most frequent shingles' hashes, in
+    order, and the binary logarithm of their counts. repeated: a bitmap over
+    28 bits of the hash, set for every shingle in more than one document; a
+    unique shingle that shares its bit counts as repeated.
+    """
+
+    keys: np.ndarray
+    classes: np.ndarray
+    repeated: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """Frequency class of every shingle: 0 for unique ones."""
+        short = hashes >> np.uint64(24)
+        slot = (short >> np.uint64(12)).astype(np.int64)
+        out = ((self.repeated[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8)) & 1).astype(np.uint64)
+        again = np.flatnonzero(out)
+        if len(self.keys) and len(again):
+            at = np.minimum(np.searchsorted(self.keys, short[again]), len(self.keys) - 1)
+            hit = self.keys[at] == short[again]
+            out[again[hit]] = self.classes[at[hit]]
+        return out
+
+
+def shingle_frequencies(docs: DataFrame, rule: Similarity) -> Frequencies:
+    """Count all shingles of all documents.
+
+    Hashes spread evenly over the parts, so each part keeps its most frequent
+    ones up to an equal quota.
     """
     quota = max(1, rule.known_shingles // PARTS)
 
@@ -95,32 +122,29 @@ def frequent_shingles(docs: DataFrame, rule: Similarity) -> tuple[np.ndarray, np
             begins = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
             n = np.diff(np.r_[begins, len(ordered)])
             often = np.flatnonzero(n > 1)
+            bits = np.zeros(1 << 16, dtype=bool)
+            bits[ordered[begins[often]] >> np.uint32(12)] = True
             often = np.sort(often[np.argsort(-n[often], kind="stable")[:quota]])
-            if len(often):
-                classes = np.minimum(np.log2(n[often]), 31).astype(np.uint8)
-                full = ordered[begins[often]].astype(np.uint64) | np.uint64(part << 28)
-                yield pa.RecordBatch.from_arrays([pa.array([full.tobytes()]), pa.array([classes.tobytes()])], names=["keys", "classes"])
+            classes = np.minimum(np.log2(n[often]), 31).astype(np.uint8)
+            full = ordered[begins[often]].astype(np.uint64) | np.uint64(part << 28)
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([full.tobytes()]), pa.array([classes.tobytes()]),
+                                              pa.array([np.packbits(bits).tobytes()])], names=["part", "keys", "classes", "bits"])
 
-    found = (docs.select("text").mapInArrow(deal, "part int, keys binary")
-             .repartition("part").sortWithinPartitions("part").mapInArrow(count, "keys binary, classes binary").toArrow())
-    keys = np.frombuffer(b"".join(found["keys"].to_pylist()), np.uint64)
-    classes = np.frombuffer(b"".join(found["classes"].to_pylist()), np.uint8)
-    order = np.argsort(keys)
-    return keys[order], classes[order]
+    counted = (docs.select("text").mapInArrow(deal, "part int, keys binary").repartition("part").sortWithinPartitions("part")
+               .mapInArrow(count, "part int, keys binary, classes binary, bits binary"))
+    keys, classes, repeated = [b""] * PARTS, [b""] * PARTS, np.zeros((PARTS, 1 << 13), dtype=np.uint8)
+    for row in counted.toLocalIterator():
+        keys[row["part"]], classes[row["part"]] = bytes(row["keys"]), bytes(row["classes"])
+        repeated[row["part"]] = np.frombuffer(bytes(row["bits"]), np.uint8)
+    return Frequencies(np.frombuffer(b"".join(keys), np.uint64), np.frombuffer(b"".join(classes), np.uint8), repeated.ravel())
 
 
-def _tokens(raw: np.ndarray, offsets: np.ndarray, known: tuple[np.ndarray, np.ndarray], rule: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tokens(raw: np.ndarray, offsets: np.ndarray, known: Frequencies, rule: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens of all texts, rarest first within each; where each text's tokens begin; a signature of each set."""
     text, hashes = shingle_sets(TextBlock(raw, offsets, NON_SPACE), rule.shingle)
     n = len(offsets) - 1
     begins = np.searchsorted(text, np.arange(n + 1))
-    frequency = np.zeros(len(hashes), dtype=np.uint64)
-    if len(known[0]):
-        short = hashes >> np.uint64(24)
-        at = np.minimum(np.searchsorted(known[0], short), len(known[0]) - 1)
-        hit = known[0][at] == short
-        frequency[hit] = known[1][at[hit]]
-    tokens = (frequency << HASH_BITS) | (hashes & _HASH_MASK)
+    tokens = (known.of(hashes) << HASH_BITS) | (hashes & _HASH_MASK)
     for low in range(0, n, _TEXTS):
         part = slice(begins[low], begins[min(low + _TEXTS, n)])
         keyed = np.sort(((text[part] - low).astype(np.uint64) << np.uint64(50)) | tokens[part])
@@ -138,7 +162,7 @@ def _least_shared(sizes: np.ndarray, rule: Similarity) -> np.ndarray:
     return -(-rule.percent * sizes // 100)
 
 
-def _document_tokens(known: tuple[np.ndarray, np.ndarray], rule: Similarity, wanted: np.ndarray | None):
+def _document_tokens(known: Frequencies, rule: Similarity, wanted: np.ndarray | None):
     """Rows (doc_id, n, first, second, tokens): the prefix of every set, or all tokens of the wanted documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -283,7 +307,7 @@ def similar_documents(docs: DataFrame, rule: Similarity = Similarity()) -> DataF
     rows = docs.filter("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
         F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(slots)).alias("slot"))
-    known = frequent_shingles(rows, rule)
+    known = shingle_frequencies(rows, rule)
     sets = stored(rows.select("doc_id", "text").mapInArrow(_document_tokens(known, rule, None), _TOKEN_COLUMNS), "prefixes")
     classes = stored(sets.filter("n > 0").groupBy("n", "first", "second")
                      .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("tokens").alias("tokens")), "classes")
