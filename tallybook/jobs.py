@@ -36,6 +36,11 @@ def customers_by_region(spark: SparkSession, root: str) -> DataFrame:
     return rt.customers_by_region(c)
 
 
+def customers_by_region_as_of(spark: SparkSession, root: str) -> DataFrame:
+    (c,) = _t(spark, root, "customers")
+    return rt.customers_by_region_as_of(c)
+
+
 def avg_order_value_by_region(spark: SparkSession, root: str) -> DataFrame:
     o, c = _t(spark, root, "shop_orders", "customers")
     return rt.avg_order_value_by_region(o, c)
@@ -378,8 +383,8 @@ def route_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predicted_elapsed_time(spark: SparkSession, root: str) -> DataFrame:
-    (f,) = _t(spark, root, "flights")
-    return au.predicted_elapsed_time(f)
+    f, a = _t(spark, root, "flights", "airports")
+    return au.predicted_elapsed_time(f, a)
 
 
 def departure_delay_by_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -422,15 +427,17 @@ def distinct_clock_values(spark: SparkSession, root: str) -> DataFrame:
     return qu.distinct_clock_values(f)
 
 
-def customers_current(spark: SparkSession, root: str) -> DataFrame:
+def customers_current(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Replaces the table in ``target`` (default: a new folder) whole on every run."""
     (c,) = _t(spark, root, "customers")
-    return qu.replace_current_table(qu.current_customers(c), run_dir(spark, "customers_current"),
+    return qu.replace_current_table(qu.current_customers(c), target or run_dir(spark, "customers_current"),
                                     SCHEMAS["customers"])
 
 
-def orders_current(spark: SparkSession, root: str) -> DataFrame:
+def orders_current(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Merges the orders into the current table in ``target`` (default: a new folder)."""
     (o,) = _t(spark, root, "shop_orders")
-    return qu.upsert_current_orders(o, run_dir(spark, "orders_current"))
+    return qu.upsert_current_orders(o, target or run_dir(spark, "orders_current"))
 
 
 def order_items_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -454,11 +461,13 @@ def flights_clean_load(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streaming
 
-def daily_revenue_stream(spark: SparkSession, root: str) -> DataFrame:
-    base = run_dir(spark, "daily_revenue_stream")
+def daily_revenue_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Continues from the table and checkpoint in ``target`` (default: a new folder)."""
+    base = target or run_dir(spark, "daily_revenue_stream")
     return inc.run_daily_revenue(spark, root, f"{base}/daily", f"{base}/checkpoint")
 
 
-def flight_audit_incremental(spark: SparkSession, root: str) -> DataFrame:
-    base = run_dir(spark, "flight_audit_incremental")
+def flight_audit_incremental(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Continues from the table and checkpoint in ``target`` (default: a new folder)."""
+    base = target or run_dir(spark, "flight_audit_incremental")
     return inc.run_flight_audit(spark, root, f"{base}/daily", f"{base}/checkpoint")

@@ -34,8 +34,11 @@ def valid_window(start: Column, end: Column) -> Column:
     return start.isNotNull() & end.isNotNull() & (end >= start)
 
 
-def window_days(intervals: DataFrame, start: str, end: str, day: str = "day") -> DataFrame:
-    """One row per day of each usable inclusive window ``[start, end]``.
+def window_days(intervals: DataFrame, start: str, end: str, last: Column, day: str = "day") -> DataFrame:
+    """One row per day of each usable inclusive window ``[start, end]``, up to the day ``last``.
+
+    ``last`` is the latest day that can match, so an open-ended window such as
+    one that ends in the year 9999 has no more days than the data.
 
     Turning windows into days makes a point-in-window match an equi-join on
     (key, day): it emits exactly the matching pairs and never a key-only
@@ -43,4 +46,5 @@ def window_days(intervals: DataFrame, start: str, end: str, day: str = "day") ->
     promotions does not blow up one task.
     """
     s, e = F.col(start), F.col(end)
-    return intervals.where(valid_window(s, e)).withColumn(day, F.explode(F.sequence(s, e)))
+    usable = intervals.where(valid_window(s, e) & (s <= last))
+    return usable.withColumn(day, F.explode(F.sequence(s, F.least(e, last))))

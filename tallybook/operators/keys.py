@@ -25,8 +25,9 @@ def primary_key_violations(df: DataFrame, table_name: str, key: str | list[str])
     for c in cols:
         has_null = has_null | F.col(c).isNull()
     text = F.concat_ws("|", *[F.col(c).cast("string") for c in cols])
-    counts = (df.groupBy(F.when(has_null, F.lit(None)).otherwise(text).alias("key_value"))
-              .agg(F.count(F.lit(1)).alias("n_rows")))
+    parts = [F.when(~has_null, F.col(c)).alias(c) for c in cols]
+    counts = (df.groupBy(*parts).agg(F.count(F.lit(1)).alias("n_rows"))
+              .withColumn("key_value", F.when(~has_null, text)))
     return (counts.where(F.col("key_value").isNull() | (F.col("n_rows") > 1))
             .select(F.lit(table_name).alias("table_name"), "key_value", "n_rows",
                     F.when(F.col("key_value").isNull(), "null").otherwise("duplicate")

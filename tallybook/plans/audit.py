@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallybook.functions.clocks import (MINUTES_PER_DAY, clock_hours, clock_minutes,
                                         offset_minutes, valid_clock)
 from tallybook.functions.exact import percent_half_up
-from tallybook.operators.joins import fits_broadcast
+from tallybook.operators.joins import bounded_broadcast, fits_broadcast
 from tallybook.plans.flights import (CAUSES, completed, diff_histogram, ntz_epoch_minutes,
                                      utc_flight_times, utc_frame, zone_known)
 from tallybook.session import shared_dir
@@ -307,13 +307,18 @@ def predict_elapsed(model: ElapsedModel, flights: DataFrame) -> DataFrame:
             .drop(*names))
 
 
-def predicted_elapsed_time(f: DataFrame, k: float = SHRINKAGE) -> DataFrame:
+def predicted_elapsed_time(f: DataFrame, a: DataFrame, k: float = SHRINKAGE) -> DataFrame:
     """Expected gate-to-gate minutes per route, airline, season and scheduled departure hour.
 
+    Routes with a code missing from the airport list are left out.
+
     ``proposed_schedule`` rounds the estimate up to whole minutes, as a
     starting point for scheduled block times.
     """
-    finest = fit_elapsed_model(elapsed_features(f), k).levels[-1]
+    codes = bounded_broadcast(a.select("faa").distinct())
+    known = (f.join(codes.withColumnRenamed("faa", "origin"), "origin", "left_semi")
+             .join(codes.withColumnRenamed("faa", "dest"), "dest", "left_semi"))
+    finest = fit_elapsed_model(elapsed_features(known), k).levels[-1]
     return (finest.select(*LEVELS[-1], F.col("n").alias("n_flights"),
                           F.col("estimate").alias("predicted_elapsed_time"),
                           F.ceil("estimate").cast("int").alias("proposed_schedule"))

@@ -21,6 +21,7 @@ airport holding a large share of the flights therefore costs nothing extra.
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -490,9 +491,11 @@ FROM ({_sql_utc_base()}) WHERE arr_utc - dep_utc < 0
 def route_schedule_accuracy(f: DataFrame, a: DataFrame, year: int = 2024, month: int = 1,
                             min_flights: int = 30) -> DataFrame:
     """Per directed route in one month: share scheduled shorter than flown, and mean shortfall."""
-    df = (utc_frame(f, a)
-          .where((F.year("flight_date") == year) & (F.month("flight_date") == month)
-                 & F.col("origin_tz").isNotNull() & F.col("dest_tz").isNotNull()))
+    first = dt.date(year, month, 1)
+    after = dt.date(year + month // 12, month % 12 + 1, 1)
+    in_month = (F.col("flight_date") >= F.lit(first)) & (F.col("flight_date") < F.lit(after))
+    df = (utc_frame(f.where(in_month), a)
+          .where(F.col("origin_tz").isNotNull() & F.col("dest_tz").isNotNull()))
     sdep = utc_minutes(clock_minutes("sched_dep_time"), F.col("origin_tz"))
     sarr = utc_minutes(clock_minutes("sched_arr_time"), F.col("dest_tz"))
     sched = rolled_duration(sarr, sdep, True)
@@ -749,10 +752,14 @@ def zone_aware_duration_diff(f: DataFrame, a: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- departure delays
 
 def departure_delay_minutes(dep: str = "dep_time", sched: str = "sched_dep_time") -> Column:
-    """Actual minus scheduled departure in minutes; a departure after midnight of a flight
-    scheduled before it (a difference below -12 hours) counts as a delay into the next day."""
+    """Actual minus scheduled departure in minutes, taking the nearer day.
+
+    A difference below -12 hours is a delay past midnight, one above 12 hours
+    an early departure before midnight.
+    """
     raw = clock_minutes(dep) - clock_minutes(sched)
-    return F.when(raw < -720, raw + MINUTES_PER_DAY).otherwise(raw)
+    return (F.when(raw < -720, raw + MINUTES_PER_DAY).when(raw > 720, raw - MINUTES_PER_DAY)
+            .otherwise(raw))
 
 
 def departure_delay_by_hour(f: DataFrame, late_after: int = 15) -> DataFrame:
@@ -779,7 +786,7 @@ def departure_delay_by_hour(f: DataFrame, late_after: int = 15) -> DataFrame:
 
 def _departure_delay_sql() -> str:
     raw = f"({_sql_m('dep_time')} - {_sql_m('sched_dep_time')})"
-    delay = f"CASE WHEN {raw} < -720 THEN {raw} + 1440 ELSE {raw} END"
+    delay = f"CASE WHEN {raw} < -720 THEN {raw} + 1440 WHEN {raw} > 720 THEN {raw} - 1440 ELSE {raw} END"
     s = "sum(delay)"
     return f"""
 SELECT airline, sched_hour, count(*) AS n_flights,

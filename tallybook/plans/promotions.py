@@ -33,15 +33,16 @@ def _line_orders(i: DataFrame, o: DataFrame) -> DataFrame:
             .join(o.select("order_id", "customer_id", "order_date", "total_amount"), "order_id"))
 
 
-def _promotion_days(pr: DataFrame) -> DataFrame:
-    """(promotion_id, product_id, day) for each day of each usable promotion window."""
+def _promotion_days(pr: DataFrame, o: DataFrame) -> DataFrame:
+    """(promotion_id, product_id, day) for each day of each usable window, up to the last order."""
     return window_days(pr.select("promotion_id", "product_id", "start_date", "end_date"),
-                       "start_date", "end_date").select("promotion_id", "product_id", "day")
+                       "start_date", "end_date", o.agg(F.max("order_date")).scalar()
+                       ).select("promotion_id", "product_id", "day")
 
 
-def _promoted(lines: DataFrame, pr: DataFrame) -> DataFrame:
+def _promoted(lines: DataFrame, pr: DataFrame, o: DataFrame) -> DataFrame:
     """Lines joined to every promotion of their product active on the order date."""
-    days = _promotion_days(pr).withColumnRenamed("day", "order_date")
+    days = _promotion_days(pr, o).withColumnRenamed("day", "order_date")
     return lines.join(days, ["product_id", "order_date"])
 
 
@@ -59,7 +60,7 @@ def _list_price(p: DataFrame) -> DataFrame:
 def orders_during_promotion(c: DataFrame, o: DataFrame, i: DataFrame,
                             pr: DataFrame) -> DataFrame:
     """Every (customer row, order row, line, active promotion) match with the order's total."""
-    return (_promoted(_line_orders(i, o), pr)
+    return (_promoted(_line_orders(i, o), pr, o)
             .join(c.select("customer_id").where(F.col("customer_id").isNotNull()), "customer_id")
             .select("customer_id", "order_id", "promotion_id", "total_amount"))
 
@@ -85,10 +86,10 @@ def top_promotion_spenders(c: DataFrame, o: DataFrame, i: DataFrame, p: DataFram
     """The ``n`` customers with the most list revenue bought while the product was promoted."""
     lines = _line_orders(i, o)
     if dedupe:
-        days = _promotion_days(pr).select("product_id", F.col("day").alias("order_date"))
+        days = _promotion_days(pr, o).select("product_id", F.col("day").alias("order_date"))
         matched = lines.join(days.distinct(), ["product_id", "order_date"], "left_semi")
     else:
-        matched = _promoted(lines, pr)
+        matched = _promoted(lines, pr, o)
     per = (matched.join(_list_price(p), "product_id")
            .groupBy("customer_id").agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("s")))
     return (per.join(_customer_multiplicity(c), "customer_id")
@@ -114,7 +115,7 @@ LIMIT 5
 
 def _promotion_quantity(i: DataFrame, o: DataFrame, pr: DataFrame) -> DataFrame:
     """Per promotion: quantity and line count inside its window."""
-    days = _promotion_days(pr).withColumnRenamed("day", "order_date")
+    days = _promotion_days(pr, o).withColumnRenamed("day", "order_date")
     return (_daily_quantity(i, o).join(days, ["product_id", "order_date"])
             .groupBy("promotion_id", "product_id")
             .agg(F.sum("qty").alias("qty"), F.sum("n_lines").alias("n_lines")))
@@ -302,7 +303,7 @@ def promotion_spend_per_order(c: DataFrame, o: DataFrame, i: DataFrame, p: DataF
     A line is promoted when any promotion of its product is active on the order
     date; it counts once however many overlap.
     """
-    days = _promotion_days(pr).select("product_id", F.col("day").alias("order_date")).distinct()
+    days = _promotion_days(pr, o).select("product_id", F.col("day").alias("order_date")).distinct()
     promoted = (_line_orders(i, o).where(F.col("customer_id").isNotNull())
                 .join(days, ["product_id", "order_date"], "left_semi")
                 .join(_list_price(p), "product_id", "left"))
@@ -349,7 +350,7 @@ def promotion_overlaps(pr: DataFrame) -> DataFrame:
     later = good.select(F.col("promotion_id").alias("x_id"), "product_id",
                         F.col("start_date").alias("day"), F.col("start_date").alias("x_start"),
                         F.col("end_date").alias("x_end"))
-    covering = window_days(good, "start_date", "end_date").select(
+    covering = window_days(good, "start_date", "end_date", good.agg(F.max("start_date")).scalar()).select(
         F.col("promotion_id").alias("y_id"), "product_id", "day",
         F.col("start_date").alias("y_start"), F.col("end_date").alias("y_end"))
     pairs = (later.join(covering, ["product_id", "day"])

@@ -325,7 +325,7 @@ def order_total_reconciliation(o: DataFrame, i: DataFrame) -> DataFrame:
     (1 - discount), a missing discount counting as none; it is NULL when a
     line has no price. ``difference`` is the stored total minus ``lines_net``:
     the shipping charge when the figures agree, anything else when they do
-    not. Both sides are aggregated per order before the join, so the join is
+    not. An order without lines has n_lines 0 and lines_net 0. Both sides are aggregated per order before the join, so the join is
     one row per order on each side.
     """
     net = F.col("quantity") * F.col("unit_price") * (1 - F.coalesce(F.col("discount"), F.lit(0)))
@@ -335,7 +335,10 @@ def order_total_reconciliation(o: DataFrame, i: DataFrame) -> DataFrame:
                   F.when(F.count_if(F.col("unit_price").isNull()) == 0, F.sum(net))
                   .cast("decimal(28,4)").alias("lines_net")))
     orders = current_orders(o).select("order_id", "order_status", "total_amount")
-    return (orders.join(lines, "order_id")
+    no_lines = F.col("n_lines").isNull()
+    return (orders.join(lines, "order_id", "left")
+            .withColumn("lines_net", F.when(no_lines, F.lit(0).cast("decimal(28,4)")).otherwise(F.col("lines_net")))
+            .withColumn("n_lines", F.coalesce("n_lines", F.lit(0).cast("long")))
             .select("order_id", "order_status", "total_amount", "n_lines", "lines_net",
                     (F.col("total_amount") - F.col("lines_net")).cast("decimal(28,4)")
                     .alias("difference")))
@@ -353,9 +356,11 @@ WITH cur AS (
            AS lines_net
   FROM (SELECT DISTINCT * FROM order_items) WHERE order_id IS NOT NULL GROUP BY order_id
 )
-SELECT cur.order_id, cur.order_status, cur.total_amount, li.n_lines, li.lines_net,
-       CAST(cur.total_amount - li.lines_net AS DECIMAL(28,4)) AS difference
-FROM cur JOIN li USING (order_id)
+SELECT order_id, order_status, total_amount, n_lines, lines_net,
+       CAST(total_amount - lines_net AS DECIMAL(28,4)) AS difference
+FROM (SELECT cur.*, coalesce(li.n_lines, 0) AS n_lines,
+             CASE WHEN li.n_lines IS NULL THEN CAST(0 AS DECIMAL(28,4)) ELSE li.lines_net END AS lines_net
+      FROM cur LEFT JOIN li USING (order_id))
 """
 
 

@@ -78,6 +78,29 @@ SELECT region, count(*) AS customer_count FROM customers GROUP BY region
 """
 
 
+def customers_by_region_as_of(c: DataFrame, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Customers per region as they stood at the end of ``as_of`` (UTC), each customer once.
+
+    A customer counts in the region of the latest version by then; customers
+    without such a version are left out.
+    """
+    end = F.lit(f"{as_of + dt.timedelta(days=1)} 00:00:00+00:00").cast("timestamp")
+    latest = (c.where(F.col("customer_id").isNotNull() & (F.col("updated_at") < end))
+              .groupBy("customer_id")
+              .agg(F.max(F.struct("updated_at", "region")).alias("version")))
+    return (latest.groupBy(F.col("version.region").alias("region"))
+            .agg(F.count(F.lit(1)).alias("customer_count"))
+            .orderBy(F.desc("customer_count"), F.asc_nulls_first("region")))
+
+
+CUSTOMERS_BY_REGION_AS_OF_SQL = """
+SELECT region, count(*) AS customer_count
+FROM (SELECT region, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC) AS nth
+      FROM customers WHERE customer_id IS NOT NULL AND updated_at < TIMESTAMP '2025-01-01 00:00:00')
+WHERE nth = 1 GROUP BY region
+"""
+
+
 def _orders_per_customer(o: DataFrame) -> DataFrame:
     """Per customer_id: sum and count of non-null order totals, and order rows."""
     return (o.where(F.col("customer_id").isNotNull())
@@ -281,7 +304,7 @@ FROM order_items WHERE product_id IS NOT NULL GROUP BY product_id
 
 def never_sold_products(p: DataFrame, i: DataFrame) -> DataFrame:
     """Catalogue products that no order line refers to."""
-    sold = i.select("product_id").where(F.col("product_id").isNotNull())
+    sold = i.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     return (p.join(sold, "product_id", "left_anti").select("product_id", "product_name")
             .orderBy(F.asc_nulls_last("product_name"), "product_id"))
 
@@ -369,12 +392,10 @@ def recent_revenue_by_category_region(o: DataFrame, c: DataFrame, i: DataFrame,
     """Recent list revenue per (category, region), kept when strictly above ``above``."""
     since = F.add_months(F.lit(as_of), -months)
     recent = o.where(F.col("order_date") >= since).select("order_id", "customer_id")
-    per_order = (i.select("order_id", "product_id", "quantity")
-                 .join(catalogue(p, "category", "unit_price"), "product_id")
-                 .groupBy("order_id", "category")
-                 .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("rev")))
-    per_customer = (per_order.join(recent, "order_id")
-                    .groupBy("customer_id", "category").agg(F.sum("rev").alias("rev")))
+    per_customer = (i.select("order_id", "product_id", "quantity").join(recent, "order_id")
+                    .join(catalogue(p, "category", "unit_price"), "product_id")
+                    .groupBy("customer_id", "category")
+                    .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("rev")))
     return (per_customer.join(_customer_rows(c), "customer_id")
             .groupBy("category", "region").agg(F.sum("rev").alias("rev"))
             .where(F.col("rev") > _dec(above))
@@ -508,18 +529,11 @@ GROUP BY p.category HAVING sum(i.quantity) >= 500
 """
 
 
-def _order_categories(i: DataFrame, p: DataFrame) -> DataFrame:
-    """Distinct (order_id, category) pairs of lines with a catalogue product."""
+def _customer_categories(i: DataFrame, p: DataFrame, o: DataFrame) -> DataFrame:
+    """Distinct (customer_id, category) bought; customer_id is NULL for orders without one."""
     return (i.select("order_id", "product_id")
             .join(catalogue(p, "category"), "product_id")
-            .select("order_id", "category").distinct())
-
-
-def _customer_categories(i: DataFrame, p: DataFrame, o: DataFrame) -> DataFrame:
-    """Distinct (customer_id, category) bought, customer_id non-null."""
-    return (_order_categories(i, p)
-            .join(o.select("order_id", "customer_id").where(F.col("customer_id").isNotNull()),
-                  "order_id")
+            .join(o.select("order_id", "customer_id"), "order_id")
             .select("customer_id", "category").distinct())
 
 
@@ -549,7 +563,7 @@ def customers_buying_all(o: DataFrame, i: DataFrame, p: DataFrame,
     """Customers with at least one line in every listed category, over all their orders."""
     wanted = sorted(set(categories))
     chosen = p.where(F.col("category").isin(wanted))
-    return (_customer_categories(i, chosen, o)
+    return (_customer_categories(i, chosen, o).where(F.col("customer_id").isNotNull())
             .groupBy("customer_id").agg(F.count(F.lit(1)).alias("k"))
             .where(F.col("k") == len(wanted)).select("customer_id").orderBy("customer_id"))
 
@@ -568,7 +582,7 @@ def category_penetration(o: DataFrame, i: DataFrame, p: DataFrame,
                          min_buyers: int = 40) -> DataFrame:
     """Exact distinct buyers per category, kept when at least ``min_buyers``."""
     return (_customer_categories(i, p, o)
-            .groupBy("category").agg(F.count(F.lit(1)).alias("unique_buyers"))
+            .groupBy("category").agg(F.count("customer_id").alias("unique_buyers"))
             .where(F.col("unique_buyers") >= min_buyers)
             .orderBy(F.desc("unique_buyers"), F.asc_nulls_first("category")))
 
@@ -581,31 +595,21 @@ JOIN products p ON i.product_id = p.product_id
 GROUP BY p.category HAVING count(DISTINCT o.customer_id) >= 40
 """
 
-# Categories whose sketch estimate is below this are recounted exactly.
-EXACT_BELOW = 200
-
 
 def approx_buyers_by_category(o: DataFrame, i: DataFrame, p: DataFrame,
-                              rsd: float = 0.01) -> DataFrame:
-    """Distinct buyers per category from a HyperLogLog++ sketch, exact for small counts.
+                              log2_entries: int = 14) -> DataFrame:
+    """Distinct buyers per category from a theta sketch.
 
-    Sketches merge map-side, so a category with a huge buying history costs one
-    small sketch per task. Categories whose estimate is below ``EXACT_BELOW``
-    are recounted exactly; by construction they have few distinct buyers, so
-    that pass stays small whatever the number of lines.
+    The sketch keeps up to ``2 ** log2_entries`` hashed customers: counts below
+    that are exact, larger ones have a relative error of about
+    ``2 ** (-log2_entries / 2)``. Sketches merge map-side, so a category with a
+    huge buying history costs one small sketch per task.
     """
-    bought = (i.select("order_id", "product_id")
-              .join(catalogue(p, "category"), "product_id")
-              .join(o.select("order_id", "customer_id"), "order_id")
-              .select("category", "customer_id"))
-    approx = bought.groupBy("category").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < EXACT_BELOW).select(F.col("category").alias("small"))
-    exact = (bought.join(small, F.col("category").eqNullSafe(F.col("small")), "left_semi")
-             .groupBy(F.col("category").alias("exact_category"))
-             .agg(F.count_distinct("customer_id").alias("exact")))
-    return (approx.join(exact, F.col("category").eqNullSafe(F.col("exact_category")), "left")
-            .select("category", F.coalesce("exact", "approx").alias("approx_buyers"))
+    return (i.select("order_id", "product_id")
+            .join(catalogue(p, "category"), "product_id")
+            .join(o.select("order_id", "customer_id"), "order_id")
+            .groupBy("category")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log2_entries)).alias("approx_buyers"))
             .orderBy(F.asc_nulls_first("category")))
 
 
