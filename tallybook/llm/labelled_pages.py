@@ -52,15 +52,15 @@ def _fill(rng: random.Random, template: str) -> str:
 
 def _article(rng: random.Random) -> str:
     parts = [f"<h1>{_words(rng, 2, 12)}</h1>"] if rng.random() < 0.8 else []
-    for _ in range(rng.randint(1, 9)):
+    for _ in range(rng.randint(1, 14)):
         kind = rng.random()
-        if kind < 0.72:
-            parts.append(f"<p>{_words(rng, 1, rng.choice([20, 90, 400]))}.</p>")
-        elif kind < 0.82:
+        if kind < 0.7:
+            parts.append(f"<p>{_words(rng, 1, rng.choice([3, 8, 20, 90, 400]))}.</p>")
+        elif kind < 0.8:
             parts.append(f"<h2>{_words(rng, 1, 8)}</h2>")
-        elif kind < 0.9:
+        elif kind < 0.87:
             parts.append("<ul>" + "".join(f"<li>{_words(rng, 2, 20)}</li>" for _ in range(3)) + "</ul>")
-        elif kind < 0.95:
+        elif kind < 0.93:
             parts.append(f"<blockquote><p>{_words(rng, 4, 40)}</p></blockquote>")
         else:
             parts.append(_fill(rng, rng.choice(INSIDE)))

@@ -187,16 +187,17 @@ def train(pages: list[str] | None = None, steps: int = 200) -> TreeModel:
     """Learn the model from pages whose article is marked with data-main (default: the built-in set).
 
     Potentials are the frequencies of parent-child labels. Feature weights
-    come from a logistic regression on the elements, less the class prior that
-    the potentials already hold.
+    come from a logistic regression on the elements given their parents'
+    labels, so they add to what the potentials already say.
     """
-    rows, labels, pairs = [], [], np.ones((2, 2))
+    rows, labels, above, pairs = [], [], [], np.ones((2, 2))
     for html in pages or labelled_pages():
         page = parse(html)
         truth = labels_of(page)
         for i, parent in enumerate(page.parents):
             rows.append((*element_features(*page.kinds[i]), *text_features(page.chars[i], page.link_chars[i])))
             labels.append(truth[i])
+            above.append(truth[parent] if parent >= 0 else 0)
             if parent >= 0:
                 pairs[truth[parent], truth[i]] += 1
     names = sorted({f for row in rows for f in row})
@@ -205,12 +206,11 @@ def train(pages: list[str] | None = None, steps: int = 200) -> TreeModel:
     for i, row in enumerate(rows):
         x[i, [number[f] for f in row]] = 1
     y, w = np.array(labels, dtype=float), np.zeros(len(names))
-    for _ in range(steps):
-        p = 1 / (1 + np.exp(-x @ w))
-        w += 8 * (x.T @ (y - p) / len(y) - 1e-4 * w)
-    prior = math.log((y.sum() + 1) / (len(y) - y.sum() + 1))
-    w[number["any"]] -= prior
     pairs /= pairs.sum(axis=1, keepdims=True)
+    given = np.log(pairs[:, 1] / pairs[:, 0])[above]
+    step = np.linalg.inv(x.T @ x / 4 + np.eye(len(w)))  # bounds the curvature, so no step overshoots
+    for _ in range(steps):
+        w += step @ (x.T @ (y - 1 / (1 + np.exp(-(x @ w + given)))) - w)
     return TreeModel(dict(zip(names, w.tolist(), strict=True)), tuple(map(tuple, pairs.tolist())))
 
 
