@@ -29,6 +29,8 @@ from tallybook.llm.words import PARTS, TextBlock, blocks, byte_set, whole_parts
 _FILTER_BITS = 28
 _ANY_BYTE = byte_set()
 _BUFFER = 400_000
+#: Texts are cut into regions in blocks of this size: every byte takes about 150 bytes of working memory.
+_BLOCK_BYTES = 1 << 19
 
 
 @dataclass
@@ -78,6 +80,15 @@ def _regions(block: TextBlock, size: int) -> Regions:
     return Regions(text[first], begins, np.diff(np.r_[first, len(valid)]), leads[begins], hashes[leads[begins]])
 
 
+def _spans_joined(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bytes of all spans, one after another; some at a time, since positions take eight times their space."""
+    joined = [np.zeros(0, np.uint8)]
+    for low in range(0, len(starts), 10_000):
+        n = lengths[low : low + 10_000]
+        joined.append(data[np.arange(n.sum()) + np.repeat(starts[low : low + 10_000] - np.cumsum(n) + n, n)])
+    return np.concatenate(joined)
+
+
 def _block(raw: np.ndarray, offsets: np.ndarray) -> TextBlock:
     return TextBlock(raw, offsets, _ANY_BYTE, lower=False)
 
@@ -93,7 +104,7 @@ def repeated_leads(docs: DataFrame, size: int) -> np.ndarray:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            for _, raw, offsets in blocks(batch["text"]):
+            for _, raw, offsets in blocks(batch["text"], _BLOCK_BYTES):
                 held.append(_regions(_block(raw, offsets), size).keys >> shift)
                 n += len(held[-1])
                 if n > 10 * _BUFFER:
@@ -137,7 +148,7 @@ def _splitters(docs: DataFrame, size: int, sample_docs: int) -> np.ndarray:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, raw, offsets in blocks(batch["text"]):
+            for _, raw, offsets in blocks(batch["text"], _BLOCK_BYTES):
                 found = _regions(_block(raw, offsets), size)
                 yield pa.RecordBatch.from_arrays([pa.array(_leading(raw, found.leads[::8]).view(np.int64))], names=["lead"])
 
@@ -187,7 +198,7 @@ def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000) ->
         rest = rest[np.argsort(part[rest], kind="stable")]
         bounds = np.searchsorted(part[rest], np.arange(PARTS + 1))
         n = lengths[rest]
-        data = data[np.arange(n.sum()) + np.repeat(starts[rest] - np.cumsum(n) + n, n)]
+        data = _spans_joined(data, starts[rest], n)
         ends = np.r_[0, np.cumsum(n)]
         some = np.flatnonzero(np.diff(bounds))
         cuts = [(bounds[p], bounds[p + 1]) for p in some]
@@ -199,7 +210,7 @@ def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000) ->
         found, texts, n = [], [], 0
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            for row, raw, offsets in blocks(batch["text"]):
+            for row, raw, offsets in blocks(batch["text"], _BLOCK_BYTES):
                 block = _block(raw, offsets)
                 r = _regions(block, size)
                 slot = _filter_slot(r.keys)
@@ -208,7 +219,7 @@ def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000) ->
                     continue
                 begins, lengths = r.begins[keep], r.counts[keep] + size - 1
                 part = np.searchsorted(splitters, _leading(raw, r.leads[keep]), side="right") % PARTS
-                texts.append(raw[np.arange(lengths.sum()) + np.repeat(begins - np.cumsum(lengths) + lengths, lengths)])
+                texts.append(_spans_joined(raw, begins, lengths))
                 found.append((ids[row + r.text[keep]], begins - offsets[r.text[keep]], r.counts[keep], block.span_hashes(begins, begins + lengths), part))
                 n += len(keep)
                 if n > _BUFFER:
