@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallybook.llm.storage import stored
-from tallybook.llm.words import PARTS, TextBlock, blocks, byte_set, whole_parts
+from tallybook.llm.words import PARTS, TextBlock, blocks, byte_set, mix, whole_parts
 
 #: Bits that tell repeated leads from single ones: 2**28, 32 MB. Full bits only let more regions through.
 _FILTER_BITS = 28
@@ -156,8 +156,8 @@ def _splitters(docs: DataFrame, size: int, sample_docs: int) -> np.ndarray:
     return np.unique(np.sort(leads)[np.linspace(0, len(leads) - 1, min(PARTS, len(leads))).astype(np.int64)]) if len(leads) else leads
 
 
-def _spans(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    """One row per document with its overlapping spans merged, as pairs of numbers in bytes."""
+def _merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Disjoint spans ordered by document and start: their documents, and start and end in two columns."""
     order = np.lexsort((starts, docs))
     docs, starts, ends = docs[order], starts[order], ends[order]
     number = np.cumsum(np.r_[0, docs[1:] != docs[:-1]])
@@ -166,17 +166,35 @@ def _spans(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordB
     fresh = np.r_[True, (docs[1:] != docs[:-1]) | (starts[1:] > reach[:-1])]
     first = np.flatnonzero(fresh)
     last = np.r_[first[1:], len(docs)] - 1
-    pairs = np.column_stack([starts[first], reach[last]])
-    docs = docs[first]
-    begins = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]])
-    bounds = np.r_[begins, len(docs)]
-    return pa.RecordBatch.from_arrays([pa.array(docs[begins]), pa.array([pairs[a:b].tobytes() for a, b in zip(bounds, bounds[1:])])], names=["doc_id", "spans"])
+    return docs[first], np.column_stack([starts[first], reach[last]])
+
+
+def _by_document(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+    """Spans packed into one row per part of the documents (by hash of their id): part, documents, spans."""
+    docs, spans = _merged(docs, starts, ends)
+    part = (mix(docs.view(np.uint64)) % np.uint64(PARTS)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    docs, spans = docs[order], spans[order]
+    bounds = np.searchsorted(part[order], np.arange(PARTS + 1))
+    some = np.flatnonzero(np.diff(bounds))
+    cuts = [slice(bounds[p], bounds[p + 1]) for p in some]
+    return [pa.array(some.astype(np.int32)), pa.array([docs[c].tobytes() for c in cuts]), pa.array([spans[c].tobytes() for c in cuts])]
+
+
+def _one_row_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All spans of each document, from packed rows sorted by part."""
+    for _, (ids, pairs) in whole_parts(batches):
+        starts, ends = np.frombuffer(pairs, np.int64).reshape(-1, 2).T
+        docs, spans = _merged(np.frombuffer(ids, np.int64), starts, ends)
+        begins = np.flatnonzero(np.r_[True, docs[1:] != docs[:-1]])
+        cuts = zip(begins, np.r_[begins[1:], len(docs)], strict=True)
+        yield pa.RecordBatch.from_arrays([pa.array(docs[begins]), pa.array([spans[a:b].tobytes() for a, b in cuts])], names=["doc_id", "spans"])
 
 
 def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000) -> DataFrame:
-    """Byte spans to remove: doc_id and spans (pairs of 64-bit start and end), possibly several rows for a document."""
+    """Byte spans to remove: doc_id and spans (disjoint pairs of 64-bit start and end), one row for each document that has any."""
     shared, splitters = repeated_leads(docs, size), _splitters(docs, size, sample_docs)
-    columns = ["part", "docs", "begins", "counts", "bytes"]
+    columns, packed = ["part", "docs", "begins", "counts", "bytes"], ["part", "docs", "spans"]
 
     def send(found: list[tuple[np.ndarray, ...]], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         """Regions equal to one of an earlier document of this task are settled here; the rest goes to its range."""
@@ -190,10 +208,9 @@ def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000) ->
         settled = np.zeros(len(ids), dtype=bool)
         settled[order] = first < ids[order]
         if settled.any():
-            spans = _spans(ids[settled], begins[settled], begins[settled] + lengths[settled])
-            empty = pa.array([b""] * spans.num_rows)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(spans.num_rows, dtype=np.int32) % PARTS), spans["doc_id"].cast(pa.string()).cast(pa.binary()),
-                                              spans["spans"], empty, empty], names=columns)
+            known = _by_document(ids[settled], begins[settled], begins[settled] + lengths[settled])
+            empty = pa.array([b""] * len(known[0]))
+            yield pa.RecordBatch.from_arrays([*known, empty, empty], names=columns)
         rest = np.flatnonzero(~settled)
         rest = rest[np.argsort(part[rest], kind="stable")]
         bounds = np.searchsorted(part[rest], np.arange(PARTS + 1))
@@ -236,7 +253,7 @@ def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000) ->
                 known = np.array([c.as_py() == b"" for c in batch["counts"]], dtype=bool)
                 if known.any():
                     rows = batch.filter(pa.array(known))
-                    done.append(pa.RecordBatch.from_arrays([rows["docs"].cast(pa.string()).cast(pa.int64()), rows["begins"]], names=["doc_id", "spans"]))
+                    done.append(pa.RecordBatch.from_arrays([rows["part"], rows["docs"], rows["begins"]], names=packed))
                 yield batch.filter(pa.array(~known))
 
         done: list[pa.RecordBatch] = []
@@ -248,14 +265,15 @@ def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000) ->
                 held.append(spans)
                 n += len(spans[0])
             if n > _BUFFER:
-                yield _spans(*(np.concatenate(x) for x in zip(*held, strict=True)))
+                yield pa.RecordBatch.from_arrays(_by_document(*(np.concatenate(x) for x in zip(*held, strict=True))), names=packed)
                 held, n = [], 0
         yield from done
         if n:
-            yield _spans(*(np.concatenate(x) for x in zip(*held, strict=True)))
+            yield pa.RecordBatch.from_arrays(_by_document(*(np.concatenate(x) for x in zip(*held, strict=True))), names=packed)
 
     return (docs.select("doc_id", "text").mapInArrow(deal, "part int, docs binary, begins binary, counts binary, bytes binary")
-            .repartition("part").sortWithinPartitions("part").mapInArrow(compare, "doc_id long, spans binary"))
+            .repartition("part").sortWithinPartitions("part").mapInArrow(compare, "part int, docs binary, spans binary")
+            .repartition("part").sortWithinPartitions("part").mapInArrow(_one_row_each, "doc_id long, spans binary"))
 
 
 def _later_suffixes(ids: np.ndarray, begins: np.ndarray, counts: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -281,17 +299,6 @@ def _later_suffixes(ids: np.ndarray, begins: np.ndarray, counts: np.ndarray, tex
     return ids[region[first]], begins[region[first]] + nth[first], begins[region[first]] + nth[last] + size
 
 
-def merge_spans(parts: list[bytes] | None) -> list[tuple[int, int]]:
-    """Sorted, disjoint spans from the byte strings of repeated_spans."""
-    merged: list[list[int]] = []
-    for a, b in sorted(map(tuple, np.frombuffer(b"".join(parts or []), np.int64).reshape(-1, 2).tolist())):
-        if merged and a <= merged[-1][1]:
-            merged[-1][1] = max(b, merged[-1][1])
-        else:
-            merged.append([a, b])
-    return [(a, b) for a, b in merged]
-
-
 def remove_repeats(docs: DataFrame, size: int = 50, whole_characters: bool = False, keep_columns: list[str] | None = None) -> DataFrame:
     """Every document without the passages that earlier ones have.
 
@@ -306,15 +313,14 @@ def remove_repeats(docs: DataFrame, size: int = 50, whole_characters: bool = Fal
     docs = docs.filter("doc_id IS NOT NULL")
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).alias("_text")
     key = F.col("doc_id").cast("long").alias("_doc")
-    spans = (stored(repeated_spans(docs.select(key.alias("doc_id"), text.alias("text")), size), "spans")
-             .groupBy(F.col("doc_id").alias("_doc")).agg(F.collect_list("spans").alias("_spans")))
+    spans = stored(repeated_spans(docs.select(key.alias("doc_id"), text.alias("text")), size), "spans").toDF("_doc", "_spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[list] = [[] for _ in names]
-            for text, parts in zip(batch["_text"], batch["_spans"].to_pylist(), strict=True):
+            for text, spans in zip(batch["_text"], batch["_spans"].to_pylist(), strict=True):
                 data, removed, kept, at = text.as_buffer().to_pybytes() if text.as_buffer() else b"", 0, [], 0
-                found = merge_spans(parts)
+                found = np.frombuffer(spans or b"", np.int64).reshape(-1, 2).tolist()
                 for a, b in found:
                     if whole_characters:
                         while a < b and data[a] & 0xC0 == 0x80:
