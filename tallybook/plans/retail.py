@@ -25,7 +25,7 @@ import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybook.functions.exact import mean_half_up
@@ -639,10 +639,6 @@ WHERE r <= 1
 """
 
 
-# Baskets with more distinct products than this are not paired row by row.
-PAIR_BASKET_LIMIT = 200
-
-
 def _pairs(basket: DataFrame) -> DataFrame:
     """(product_a, product_b, n_orders) over all pairs of each basket, product_a < product_b."""
     a = basket.select("order_id", F.col("product_id").alias("product_a"))
@@ -651,122 +647,55 @@ def _pairs(basket: DataFrame) -> DataFrame:
             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
 
 
-def top_product_pairs(i: DataFrame, n: int = 10, basket_limit: int = PAIR_BASKET_LIMIT) -> DataFrame:
+def top_product_pairs(i: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` product pairs found together in the most orders (market basket).
 
     Baskets are distinct (order, product) rows, so repeated lines do not add
-    pairs. Pairs rank by order count, then by product ids. Baskets of at most
-    ``basket_limit`` products are paired directly, so no basket emits more
-    than ``basket_limit**2 / 2`` pairs. Larger baskets are only paired where a
-    pair could still enter the top ``n``:
-
-    * A bar: the ``n``-th best of known pairs ranked by a lower bound of their
-      count, namely their small-basket count plus the large baskets in which
-      they join the basket's smallest product to another (one row per line).
-      Every pair of the top ``n`` ranks at least as high as the bar.
-    * A pair's count is at most its small-basket count plus ``g`` of its
-      rarer product, ``g`` being the number of large baskets holding it. In
-      large baskets, products with ``g`` above the bar's count are paired with
-      each other; a product with ``g`` equal to it only in pairs that win the
-      tie-break against the bar (smaller first product). Other small-basket
-      pairs that could still reach the bar get their large-basket count by a
-      join on the large baskets they share.
-
-    The result equals counting every pair of every basket. With
-    ``basket_limit >= n`` every large basket alone yields ``n`` known pairs,
-    so large baskets are never paired whole unless all their products are
-    that frequent.
+    pairs. Pairs rank by order count, then by product ids. Only products that
+    can still be in a top pair are paired:
+
+    * The bar: each order pairs its most common product with its other
+      products, one row per line. These counts are lower bounds, so every pair
+      of the top ``n`` ranks at least as high as the ``n``-th best of them.
+    * A pair is in no more orders than its rarer product. Products in more
+      orders than the bar's count are paired with each other; a product in
+      exactly that many can only tie with the bar, and is paired only where
+      the pair's first product is small enough to win the tie.
+
+    The result equals counting every pair of every order.
     """
     lines = (i.select("order_id", "product_id")
              .where(F.col("product_id").isNotNull() & F.col("order_id").isNotNull())
              .distinct())
-    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"),
-                                          F.min("product_id").alias("first"))
-    # Every step below reads the sized lines, so they are computed once and
-    # checkpointed to the session's shared folder.
+    # Three steps read the baskets, so they are checkpointed to the session's shared folder.
     shared_dir(i.sparkSession)
-    sized = lines.join(sizes, "order_id").checkpoint()
-    small = sized.where(F.col("size") <= basket_limit).select("order_id", "product_id")
-    large = sized.where(F.col("size") > basket_limit).select("order_id", "product_id", "first")
-    # Read by the bar and by the final count: paired once.
-    small_pairs = _pairs(small).checkpoint()
-
-    ranking = [F.desc("n_orders"), "product_a", "product_b"]
-    # The lowest-ranked of the top n: smallest count, then largest ids.
-    rank_low = F.struct(F.col("n_orders"), -F.col("product_a"), -F.col("product_b"))
-
-    def nth_best(known: DataFrame):
-        top = known.orderBy(*ranking).limit(n)
-        return top.agg(F.count(F.lit(1)).alias("k"),
-                       F.min_by(F.struct("n_orders", "product_a", "product_b"), rank_low)
-                       .alias("w")).first()
-
-    # The top n of each lower-bound source are enough, a pair's bound being
-    # either source alone or both summed (their baskets are disjoint). The
-    # large-basket source keeps the bar's first product small when many
-    # pairs tie, which is what limits the tie pairs below.
-    first_pairs = (large.where(F.col("product_id") > F.col("first"))
-                   .groupBy(F.col("first").alias("product_a"), F.col("product_id").alias("product_b"))
-                   .agg(F.count(F.lit(1)).alias("n_orders")))
-    bar = None
-    if n > 0:
-        bar = nth_best(small_pairs.orderBy(*ranking).limit(n)
-                       .unionByName(first_pairs.orderBy(*ranking).limit(n))
-                       .groupBy("product_a", "product_b").agg(F.sum("n_orders").alias("n_orders")))
-    if bar is not None and bar["k"] >= n:
-        c, a_bar, b_bar = int(bar["w"]["n_orders"]), bar["w"]["product_a"], bar["w"]["product_b"]
-    else:
-        c, a_bar, b_bar = 0, None, None
-
-    def wins_tie(a: Column, b: Column) -> Column:
-        if a_bar is None:
-            return F.lit(False)
-        return (a < F.lit(a_bar)) | ((a == F.lit(a_bar)) & (b <= F.lit(b_bar)))
-
-    in_large = large.groupBy("product_id").agg(F.count(F.lit(1)).alias("g"))
-    candidates = (large.join(in_large, "product_id")
-                  .where(F.col("g") >= max(c, 1)).select("order_id", "product_id", "g"))
-    # Pairs of products both above the bar's count: their exact large-basket count.
-    hot_pairs = _pairs(candidates.where(F.col("g") > c).select("order_id", "product_id"))
-    pieces = [small_pairs, hot_pairs]
-    if a_bar is not None:
-        # Pairs with a product exactly at the bar's count can only tie it,
-        # so only those whose first product is at most the bar's are paired.
-        # The few such rows per basket are the buffered side of the join.
-        firsts = (candidates.where(F.col("product_id") <= F.lit(a_bar))
-                  .select("order_id", F.col("product_id").alias("product_a"), F.col("g").alias("ga")))
-        seconds = candidates.select("order_id", F.col("product_id").alias("product_b"),
-                                    F.col("g").alias("gb"))
-        tie_pairs = (seconds.join(firsts, "order_id")
-                     .where((F.col("product_a") < F.col("product_b"))
-                            & ((F.col("ga") == c) | (F.col("gb") == c)))
-                     .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
-        pieces.append(tie_pairs)
-
-    # Small-basket pairs not counted above that could still reach the bar.
-    ga = in_large.select(F.col("product_id").alias("product_a"), F.col("g").alias("ga"))
-    gb = in_large.select(F.col("product_id").alias("product_b"), F.col("g").alias("gb"))
-    pa, pb = F.col("product_a"), F.col("product_b")
-    g_a, g_b = F.coalesce("ga", F.lit(0)), F.coalesce("gb", F.lit(0))
-    reach = F.col("n_orders") + F.least(g_a, g_b)
-    paired_as_tie = (pa <= F.lit(a_bar)) if a_bar is not None else F.lit(False)
-    counted = ((g_a >= max(c, 1)) & (g_b >= max(c, 1))
-               & (((g_a > c) & (g_b > c)) | paired_as_tie))
-    outside = (small_pairs.join(ga, "product_a", "left").join(gb, "product_b", "left")
-               .where((g_a > 0) & (g_b > 0) & ~counted
-                      & ((reach > c) | ((reach == c) & wins_tie(pa, pb))))
-               .select("product_a", "product_b"))
-    la = large.select("order_id", F.col("product_id").alias("product_a"))
-    lb = large.select("order_id", F.col("product_id").alias("product_b"))
-    pieces.append(outside.join(la, "product_a").join(lb, ["order_id", "product_b"])
-                  .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
-
-    totals = pieces[0]
-    for piece in pieces[1:]:
-        totals = totals.unionByName(piece)
-    totals = totals.groupBy("product_a", "product_b").agg(F.sum("n_orders").alias("n_orders"))
-    return (totals.orderBy(F.desc("n_orders"), "product_a", "product_b").limit(n)
-            .select("product_a", "product_b", F.col("n_orders").cast("long").alias("n_orders")))
+    lines = lines.checkpoint()
+    n_orders = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("g"))
+    baskets = lines.join(n_orders, "product_id").checkpoint()
+
+    most_common = F.max_by("product_id", F.struct(F.col("g"), -F.col("product_id")))
+    known = (baskets.join(baskets.groupBy("order_id").agg(most_common.alias("lead")), "order_id")
+             .where(F.col("product_id") != F.col("lead"))
+             .groupBy(F.least("product_id", "lead").alias("product_a"),
+                      F.greatest("product_id", "lead").alias("product_b"))
+             .agg(F.count(F.lit(1)).alias("n_orders")))
+    ranking = [F.desc("n_orders"), F.asc("product_a"), F.asc("product_b")]
+    best = known.orderBy(*ranking).limit(n).collect()
+    # With fewer known pairs than asked for, every order is small and is paired whole.
+    bar = best[-1] if n > 0 and len(best) == n else None
+    least = bar["n_orders"] if bar else 0
+
+    pairs = _pairs(baskets.where(F.col("g") > least))
+    if bar:
+        able = baskets.where(F.col("g") >= least)
+        firsts = (able.where(F.col("product_id") <= bar["product_a"])
+                  .select("order_id", F.col("product_id").alias("product_a"), F.col("g").alias("g_a")))
+        seconds = able.select("order_id", F.col("product_id").alias("product_b"), F.col("g").alias("g_b"))
+        ties = (seconds.join(firsts, "order_id")
+                .where((F.col("product_a") < F.col("product_b")) & (F.least("g_a", "g_b") == least))
+                .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
+        pairs = pairs.unionByName(ties)
+    return pairs.orderBy(*ranking).limit(n).select("product_a", "product_b", "n_orders")
 
 
 TOP_PRODUCT_PAIRS_SQL = """

@@ -109,18 +109,13 @@ def test_empty_input_gives_one_row(spark):
     assert len(summary) == 1 and tuple(summary[0]) == (None, None, None)
 
 
-def test_top_pairs_with_large_baskets_equal_full_count(spark, sf001):
-    import os
-
+def test_more_top_pairs_equal_full_count(spark, sf001):
     from tests.compare import check_against_sql
     from tallybook.sources.tables import read_table
     i = read_table(spark, sf001, "order_items")
-    # With a tiny basket limit most orders take the large-basket path.
-    for limit in (1, 2, 3):
-        check_against_sql(rt.top_product_pairs(i, basket_limit=limit), rt.TOP_PRODUCT_PAIRS_SQL, sf001)
-    check_against_sql(rt.top_product_pairs(i, n=200, basket_limit=2),
-                      rt.TOP_PRODUCT_PAIRS_SQL.replace("LIMIT 10", "LIMIT 200"), sf001)
-    assert os.path.isdir(sf001)
+    for n in (1, 200, 100_000):  # the last asks for more pairs than there are
+        check_against_sql(rt.top_product_pairs(i, n=n),
+                          rt.TOP_PRODUCT_PAIRS_SQL.replace("LIMIT 10", f"LIMIT {n}"), sf001)
 
 
 def test_top_pairs_single_huge_basket(spark):
@@ -129,7 +124,7 @@ def test_top_pairs_single_huge_basket(spark):
     rows += [(1000, 2, 101, 1, None, None), (1001, 2, 150, 1, None, None),
              (1002, 3, 101, 1, None, None), (1003, 3, 150, 1, None, None)]
     i = frame(spark, "order_items", rows)
-    got = [tuple(r) for r in rt.top_product_pairs(i, n=3, basket_limit=10).collect()]
+    got = [tuple(r) for r in rt.top_product_pairs(i, n=3).collect()]
     assert got == [(101, 150, 3), (100, 101, 1), (100, 102, 1)]
 
 
@@ -165,7 +160,6 @@ def test_top_pairs_match_brute_force_on_tied_and_disjoint_baskets(spark):
         rows.append((len(rows), None, 3, 1, None, None))
         rows.append((len(rows) + 1, 2, None, 1, None, None))
         i = frame(spark, "order_items", rows)
-        for n in (1, 4, 10):
-            for limit in (1, 3, 5):
-                got = [tuple(r) for r in rt.top_product_pairs(i, n=n, basket_limit=limit).collect()]
-                assert got == _brute_top_pairs(rows, n), (n, limit)
+        for n in (1, 4, 10, 60, 1000):
+            got = [tuple(r) for r in rt.top_product_pairs(i, n=n).collect()]
+            assert got == _brute_top_pairs(rows, n), n
