@@ -3,9 +3,15 @@
 Each document passes two gates. The base rules reject very short documents and
 documents made of repeated passages. The others are compared with references
 built from the whole corpus: one histogram of character classes and one of
-common short words for every language. The Jensen-Shannon distance to the
-closest language decides, so a wrong or missing language tag rejects nothing.
-Short documents are only noise in a histogram and skip this comparison.
+common short words for every language. A document must lie within the limits of
+both Jensen-Shannon distances for one and the same language, whichever it is
+tagged with. Short documents are only noise in a histogram and skip this
+comparison.
+
+Some languages have few common short words, as those written without spaces.
+Their words say nothing about a document that would hold only a handful of
+them. Such a language speaks for documents tagged with it, and for others only
+if no language with like characters can judge their words.
 """
 
 from __future__ import annotations
@@ -37,14 +43,17 @@ _SYMBOL[list(b"#*$%&|<>")] = True
 class Limits:
     """Thresholds of the filter.
 
-    max_class_distance, max_word_distance: largest Jensen-Shannon distance
-    (0 to 1) to the closest language reference. min_words: shorter documents
-    are judged by the base rules alone. common_words: length of each word
-    histogram. max_languages: references kept, the most frequent first.
+    max_class_distance: largest Jensen-Shannon distance (0 to 1) to a
+    language's character classes. max_word_ratio: largest distance to its common
+    words, as a share of the distance of a text that holds none of them.
+    min_common_words: common words that a document of its length should hold
+    for this to tell anything. min_words: shorter documents are judged by the
+    base rules alone. common_words: length of each word histogram. max_languages: references kept, the most frequent first.
     """
 
     max_class_distance: float = 0.3
-    max_word_distance: float = 0.42
+    max_word_ratio: float = 0.975
+    min_common_words: int = 15
     min_words: int = 50
     common_words: int = 64
     max_languages: int = 100
@@ -126,9 +135,13 @@ def language_references(docs: DataFrame, limits: Limits) -> list[dict]:
     for row in top.filter("n_words > 0").orderBy(F.desc("n_words"), "lang").limit(limits.max_languages).collect():
         words = sorted((w["item"], w["n"]) for w in row["words"] or [])
         shares = [n / row["n_words"] for _, n in words]
+        word_shares = np.array([*shares, max(0.0, 1 - sum(shares))])
+        no_common_word = np.array([[0.0] * len(shares) + [1.0]])
         classes = np.array([row["classes"].get(i, 0) for i in range(N_CLASSES)], dtype=float)
-        out.append({"words": np.array([w for w, _ in words], dtype=np.int64),
-                    "word_shares": np.array([*shares, max(0.0, 1 - sum(shares))]),
+        out.append({"lang": row["lang"],
+                    "words": np.array([w for w, _ in words], dtype=np.int64),
+                    "word_shares": word_shares,
+                    "max_word_distance": limits.max_word_ratio * js_distance(no_common_word, word_shares)[0],
                     "class_shares": classes / max(classes.sum(), 1)})
     return out
 
@@ -142,7 +155,7 @@ def js_distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
-def _measure(raw: np.ndarray, offsets: np.ndarray, references: list[dict], limits: Limits) -> dict[str, np.ndarray]:
+def _measure(raw: np.ndarray, offsets: np.ndarray, langs: np.ndarray, references: list[dict], limits: Limits) -> dict[str, np.ndarray]:
     block = TextBlock(raw, offsets, NON_SPACE, lower=False)
     n, n_words = len(block), block.n_words
     text_of_byte = np.repeat(np.arange(n), np.diff(offsets))
@@ -171,17 +184,26 @@ def _measure(raw: np.ndarray, offsets: np.ndarray, references: list[dict], limit
     classes = _class_counts(block, raw).astype(float)
     classes /= np.maximum(classes.sum(axis=1, keepdims=True), 1)
     packed = _short_words(TextBlock(raw, offsets, NON_SPACE))
-    class_distance, word_distance = np.ones(n), np.ones(n)
+    class_distance, word_distance, closest = np.ones(n), np.ones(n), np.full(n, np.inf)
+    normal, judged, unsure, unsure_own = np.zeros((4, n), dtype=bool)
     for ref in references:
         size = len(ref["words"])
         at = np.minimum(np.searchsorted(ref["words"], packed), max(size - 1, 0))
         known = ref["words"][at] == packed if size else np.zeros(len(packed), dtype=bool)
         shares = np.bincount(text_of_word * (size + 1) + np.where(known, at, size), minlength=n * (size + 1))
         shares = shares.reshape(n, size + 1) / np.maximum(n_words, 1)[:, None]
-        class_distance = np.minimum(class_distance, js_distance(classes, ref["class_shares"]))
-        word_distance = np.minimum(word_distance, js_distance(shares, ref["word_shares"]))
+        by_class, by_word = js_distance(classes, ref["class_shares"]), js_distance(shares, ref["word_shares"])
+        excess = np.maximum(by_class / limits.max_class_distance, by_word / max(ref["max_word_distance"], 1e-9))
+        closer = excess < closest
+        closest[closer], class_distance[closer], word_distance[closer] = excess[closer], by_class[closer], by_word[closer]
+        alike = by_class <= limits.max_class_distance
+        telling = n_words * ref["word_shares"][:-1].sum() >= limits.min_common_words
+        normal |= alike & telling & (by_word <= ref["max_word_distance"])
+        judged |= alike & telling
+        unsure |= alike & ~telling
+        unsure_own |= alike & ~telling & (langs == ref["lang"])
     failed = (n_words < 10) | (100 * n_repeat > 20 * n_words)
-    odd = (n_words >= limits.min_words) & ((class_distance > limits.max_class_distance) | (word_distance > limits.max_word_distance))
+    odd = (n_words >= limits.min_words) & ~(normal | unsure_own | (unsure & ~judged))
     return {"n_words": n_words, "word_chars": word_chars, "n_symbols": n_symbols, "n_dup_lines": n_dup_lines,
             "n_repeat_words": n_repeat, "base_failed": failed, "kept": ~failed & ~odd,
             "class_distance": class_distance, "word_distance": word_distance}
@@ -196,20 +218,23 @@ def quality_rules(docs: DataFrame, limits: Limits = Limits(), keep_columns: list
 
     docs needs a text column (NULL counts as empty) and may have lang. Returns
     keep_columns (default doc_id) with the measures of RULE_COLUMNS; where
-    names clash the measures win. An empty table gives an empty result.
+    names clash the measures win. Both distances are those to the language that
+    fits best. An empty table gives an empty result.
     Documents without words fail the base rules.
     """
     references = language_references(docs, limits)
     measures = [c.split()[0] for c in RULE_COLUMNS.split(", ")]
     carried = [c for c in keep_columns or ["doc_id"] if c not in measures]
-    rows = docs.select(*[F.col(f"`{c}`") for c in carried], F.col("text").cast("string").alias("_text"))
+    rows = docs.select(*[F.col(f"`{c}`") for c in carried], F.col("text").cast("string").alias("_text"),
+                       F.coalesce(column_or_null(docs, "lang").cast("string"), F.lit("")).alias("_lang"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [_measure(raw, offsets, references, limits) for _, raw, offsets in blocks(batch["_text"])]
+            langs = np.array(batch["_lang"].to_pylist(), dtype=object)
+            parts = [_measure(raw, offsets, langs[row : row + len(offsets) - 1], references, limits) for row, raw, offsets in blocks(batch["_text"])]
             if parts:
                 found = [pa.array(np.concatenate([p[m] for p in parts])) for m in measures]
                 yield pa.RecordBatch.from_arrays([*(batch[c] for c in carried), *found], names=[*carried, *measures])
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text")
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name not in ("_text", "_lang"))
     return rows.mapInArrow(run, f"{kinds}, {RULE_COLUMNS}")

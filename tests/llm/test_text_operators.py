@@ -135,6 +135,28 @@ def test_quality_rules(docs, no_docs):
     assert quality_rules.quality_rules(no_docs).count() == 0
 
 
+def made_up_language(letters, common_share, seed):
+    """Sentences of a made-up language: common_share of the words come from 40 short ones, the others are long and rare."""
+    letter = random.Random(seed)
+    short = ["".join(letter.choice(letters) for _ in range(letter.randint(1, 2))) for _ in range(40)]
+    weights = [1 / (i + 1) for i in range(40)]
+
+    def text(n, share=common_share):
+        return " ".join(letter.choices(short, weights)[0] if letter.random() < share else "".join(letter.choice(letters) for _ in range(9)) for _ in range(n))
+
+    return text
+
+
+def test_one_language_must_match_characters_and_words(spark):
+    latin, unspaced, long_worded = (made_up_language(*x) for x in (("abcdefghij", 0.4, 1), ("天地人日月山川", 0.0, 2), ("abcdefghijklm", 0.15, 3)))
+    rows = [(i, latin(200), "la") for i in range(100)] + [(100 + i, unspaced(80), "zh" if i else None) for i in range(20)]
+    rows += [(200 + i, long_worded(300), "lo") for i in range(40)] + [(240, long_worded(60), "lo")]
+    junk = [(300 + i, latin(n, 0.0), "la") for i, n in enumerate((60, 90, 200, 400))]  # made-up text without a common word
+    kept = {r["doc_id"]: r["kept"] for r in quality_rules.quality_rules(spark.createDataFrame(rows + junk, "doc_id long, text string, lang string")).collect()}
+    assert [i for i, _, _ in rows if not kept[i]] == []
+    assert [i for i, _, _ in junk if kept[i]] == []
+
+
 def test_js_distance():
     same, apart = np.array([[0.5, 0.5, 0.0], [0.0, 0.0, 1.0]]), np.array([0.5, 0.5, 0.0])
     assert quality_rules.js_distance(same, apart).tolist() == [0.0, 1.0]
