@@ -48,7 +48,7 @@ class Limits:
     words, as a share of the distance of a text that holds none of them.
     min_common_words: common words that a document of its length should hold
     for this to tell anything. min_words: shorter documents are judged by the
-    base rules alone. common_words: length of each word histogram. max_languages: references kept, the most frequent first.
+    base rules alone. common_words: length of each word histogram.
     """
 
     max_class_distance: float = 0.3
@@ -56,7 +56,6 @@ class Limits:
     min_common_words: int = 15
     min_words: int = 50
     common_words: int = 64
-    max_languages: int = 100
 
 
 def _short_words(block: TextBlock) -> np.ndarray:
@@ -123,7 +122,7 @@ def _merge(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.n
 
 
 def language_references(docs: DataFrame, limits: Limits) -> list[dict]:
-    """The reference histograms: at most max_languages entries of common_words words each."""
+    """The reference histograms: one entry of up to common_words words for every language."""
     by_count = Window.partitionBy("lang", "kind").orderBy(F.desc("n"), "item")
     top = (language_counts(docs).withColumn("place", F.row_number().over(by_count))
            .filter(F.col("place") <= limits.common_words + 1)
@@ -132,7 +131,7 @@ def language_references(docs: DataFrame, limits: Limits) -> list[dict]:
                F.map_from_entries(F.collect_list(F.when(F.col("kind") == "class", F.struct("item", "n")))).alias("classes"),
                F.collect_list(F.when((F.col("kind") == "word") & (F.col("item") > 0), F.struct("item", "n"))).alias("words")))
     out = []
-    for row in top.filter("n_words > 0").orderBy(F.desc("n_words"), "lang").limit(limits.max_languages).collect():
+    for row in top.filter("n_words > 0").orderBy(F.desc("n_words"), "lang").collect():
         words = sorted((w["item"], w["n"]) for w in row["words"] or [])
         shares = [n / row["n_words"] for _, n in words]
         word_shares = np.array([*shares, max(0.0, 1 - sum(shares))])

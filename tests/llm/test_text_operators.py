@@ -157,6 +157,13 @@ def test_one_language_must_match_characters_and_words(spark):
     assert [i for i, _, _ in junk if kept[i]] == []
 
 
+def test_rare_languages_are_judged_by_their_own_words(spark):
+    scripts = ["".join(chr(0x4E00 + 20 * i + k) for k in range(20)) for i in range(130)]
+    rows = [(i, made_up_language(letters, 0.4, i)(300 - i), f"l{i}") for i, letters in enumerate(scripts)]
+    found = quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert found.filter("NOT kept").count() == 0
+
+
 def test_js_distance():
     same, apart = np.array([[0.5, 0.5, 0.0], [0.0, 0.0, 1.0]]), np.array([0.5, 0.5, 0.0])
     assert quality_rules.js_distance(same, apart).tolist() == [0.0, 1.0]
