@@ -26,14 +26,21 @@ from tallybook.llm.labelled_pages import labelled_pages
 _TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|<(?:/?[a-zA-Z]|[!?])[^>]*$", re.S)
 _ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role|data-main)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _SPACE = re.compile(r"\s+")
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark object q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW = frozenset("script style noscript template textarea title svg math iframe object select".split())
+#: Their content is no markup, up to the end tag or else the end of the page.
+RAW = frozenset("script style textarea title iframe".split())
+#: Browsers do not show their content; without an end tag only the tag itself is passed over.
+HIDDEN = frozenset("noscript template annotation annotation-xml desc metadata".split())
+#: Formulas and drawings run on within the text around them, whatever tags they hold.
+FOREIGN = frozenset("math svg".split())
 #: An opening tag ends an open element of these kinds, unless one of the others lies between.
 CLOSES = {"li": ("li", "ul ol"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "tr": ("tr td th", "table"),
           "td": ("td th", "tr table"), "th": ("td th", "tr table"), "option": ("option", "select")}
 #: Blocks that end an open paragraph.
 ENDS_P = frozenset("address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
+#: Tags that end a formula or drawing whose own end tag is missing.
+ENDS_FOREIGN = ENDS_P | CLOSES.keys() | {"body", "br", "html", "select"}
 
 
 @dataclass
@@ -52,7 +59,8 @@ def parse(html: str) -> Page:
     page = Page([-1], [("html", "")], [0], [0])
     open_tags: list[tuple[str, int]] = [("html", 0)]
     text: list[str] = []
-    node, at, in_link = 0, 0, False
+    node, at, in_link, foreign = 0, 0, False, False
+    unclosed: set[str] = set()
 
     def flush() -> None:
         joined = _SPACE.sub(" ", unescape("".join(text))).strip()
@@ -77,11 +85,24 @@ def parse(html: str) -> Page:
         closing = bool(match[1])
         if tag == "a":
             in_link = not closing
-        if tag in RAW:
-            if not closing and not match[3].endswith("/"):
-                end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
+        if tag in RAW or tag in HIDDEN:
+            if not closing and not match[3].endswith("/") and tag not in unclosed:
+                end = re.compile(rf"</{tag}(?![\w-])[^>]*>", re.I).search(html, at)
+                if end:
+                    at = end.end()
+                elif tag in RAW and not foreign:
+                    at = len(html)
+                else:
+                    unclosed.add(tag)
             continue
+        if tag in FOREIGN:
+            foreign = not closing and not match[3].endswith("/")
+            continue
+        if foreign and tag not in ENDS_FOREIGN:
+            if tag == "text":
+                text.append(" ")
+            continue
+        foreign = False
         if tag == "br":
             text.append(" ")
             continue

@@ -81,6 +81,23 @@ def test_pages_of_odd_kinds(spark, model):
     assert found[4]["n_chars"] == 24 and found[4]["url"] is None
 
 
+@pytest.mark.parametrize(("inside", "text"), [
+    ("<math><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></math>", "x=2"),
+    ("<math><mi>x</mi>", "x"),
+    ("<svg><title>Chart</title><g><text>up</text><text>down</text></g></svg>", "up down"),
+    ("<svg><path d='M0'><title>Chart", "Chart"),
+    ("<object data=a.pdf>the paper</object>", "the paper"),
+    ("<object data=a.pdf>", ""),
+    ("<select><option>one<option>two</select>", "one two"),
+    ("<select><option>one", "one"),
+    ("<template>unseen</template>", ""),
+    ("<template>", ""),
+    ("<script>if (a < b) {}</script>", "")])
+def test_embedded_elements_keep_their_text_and_the_rest_of_the_page(model, inside, text):
+    page = f"<nav><a href='/'>Menu</a></nav><article><h1>Title</h1><p>We know that {inside} holds for every case.</p><p>The last words of a long enough paragraph.</p></article>"
+    assert model.extract(page) == " ".join(f"Title We know that {text} holds for every case. The last words of a long enough paragraph.".split())
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     schemas = {"add": {"type": "object", "required": ["x"], "properties": {"x": {"type": "integer"}}}}
     messages = spark.createDataFrame([(1, 0, "user", "hi"), (1, 1, "assistant", None), (None, 0, "user", "lost")], "conv_id long, turn long, role string, text string")
