@@ -81,24 +81,33 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
     line; ordering by conv_id, turn, step, call_id, part gives the transcript.
 
     error says what is wrong with a call: broken JSON, an unknown tool,
-    arguments against the schema, a circular need, a missing or second result.
-    A result without a call is kept at turn NULL with an error. Repeated calls
-    of one id count as one, the first by tool and arguments; NULL texts are
-    empty. Rows without a conv_id are left out.
+    arguments against the schema, a circular need, a missing or second result,
+    an id that an earlier call has. A result without a call is kept at turn NULL
+    with an error. Fully equal calls count as one, and so do equal results of one
+    id. Of different calls with one id, the first by turn, tool and arguments is
+    the one that results and needs refer to. part numbers the lines of an id: its
+    calls from 0, then its results. NULL texts are empty. Rows without a conv_id
+    are left out.
     """
     messages, calls, results = (df.filter("conv_id IS NOT NULL") for df in (messages, calls, results))
     keys = ["conv_id", "call_id"]
-    single = (calls.groupBy(*keys).agg(F.min(F.struct("turn", "tool", "arguments", F.array_sort("needs").alias("needs"))).alias("c"))
-              .select(*keys, "c.*"))
-    answers = results.groupBy(*keys).agg(F.min("content").alias("content"), F.count("*").alias("n_results"))
-    linked = order_calls(single).withColumn("is_call", F.lit(True)).join(answers, keys, "full")
+    call = F.struct("turn", "tool", "arguments", F.array_sort(F.array_distinct(F.coalesce("needs", F.array().cast("array<string>")))).alias("needs"))
+    distinct = (calls.groupBy(*keys).agg(F.sort_array(F.collect_set(call)).alias("calls"))
+                .select(*keys, F.size("calls").alias("n_calls"), F.posexplode("calls").alias("nth", "c")).select(*keys, "n_calls", "nth", "c.*"))
+    # later calls of an id get a key of their own, which no result or need names
+    keyed = distinct.withColumn("own_id", F.col("call_id")).withColumn("call_id", F.when(F.col("nth") == 0, F.col("call_id")).otherwise(F.concat("call_id", F.lit("\0"), "nth")))
+    answers = (results.groupBy(*keys).agg(F.sort_array(F.collect_set(F.struct("content"))).alias("found"))
+               .select(*keys, F.col("found.content").alias("contents")))
+    linked = (order_calls(keyed).withColumn("is_call", F.lit(True)).join(answers, keys, "full")
+              .withColumn("call_id", F.coalesce("own_id", "call_id")))
     texts = messages.select("conv_id", "turn", F.lit(-1).alias("step"), F.lit(None).cast("string").alias("call_id"), "role", F.coalesce("text", F.lit("")).alias("text"),
-                            *[F.lit(None).cast(kind).alias(name) for name, kind in (("tool", "string"), ("arguments", "string"), ("content", "string"), ("n_results", "long"), ("is_call", "boolean"))])
+                            *[F.lit(None).cast(kind).alias(name) for name, kind in (("tool", "string"), ("arguments", "string"), ("contents", "array<string>"), ("n_calls", "int"), ("nth", "int"), ("is_call", "boolean"))])
     rows = texts.unionByName(linked.select("conv_id", "turn", "step", "call_id", F.lit(None).cast("string").alias("role"), F.lit(None).cast("string").alias("text"),
-                                           "tool", "arguments", "content", "n_results", "is_call"))
+                                           "tool", "arguments", "contents", "n_calls", "nth", "is_call"))
 
     def lines(row: dict) -> Iterator[tuple[int, str | None, dict]]:
-        if row["call_id"] is None and row["is_call"] is None and row["n_results"] is None:
+        contents = row["contents"] or []
+        if not row["is_call"] and not contents:
             yield 0, None, {"role": row["role"], "content": row["text"]}
             return
         error = None
@@ -111,13 +120,15 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame, sche
                 arguments, error = row["arguments"], "arguments are not JSON"
             if row["step"] is None:
                 error = error or "needs itself in a circle"
-            if row["n_results"] != 1:
-                error = error or ("no result" if not row["n_results"] else "more than one result")
-            yield 0, error, {"role": "assistant", "tool_call": {"id": row["call_id"], "name": row["tool"], "arguments": arguments}}
+            if row["nth"]:
+                error = error or "an earlier call has the same id"
+            if len(contents) != 1:
+                error = error or ("no result" if not contents else "more than one result")
+            yield row["nth"], error, {"role": "assistant", "tool_call": {"id": row["call_id"], "name": row["tool"], "arguments": arguments}}
         else:
             error = "result without a call"
-        if row["n_results"]:
-            yield 1, error, {"role": "tool", "tool_call_id": row["call_id"], "content": row["content"]}
+        for part, content in enumerate(contents, start=row["n_calls"] or 1):
+            yield part, error, {"role": "tool", "tool_call_id": row["call_id"], "content": content}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

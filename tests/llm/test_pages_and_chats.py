@@ -115,3 +115,20 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert by_call["z", 1]["error"] == "result without a call"
     assert sorted(r["line"] for r in rows if not r["call_id"]) == ['{"content":"","role":"assistant"}', '{"content":"hi","role":"user"}']
     assert chat_format.format_chats(messages.limit(0), calls.limit(0), results.limit(0), schemas).count() == 0
+
+
+def test_calls_and_results_that_share_an_id_are_all_written(spark):
+    messages = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    calls = spark.createDataFrame([  # made-up calls: one id used in three turns, one call sent twice
+        (1, 1, "a", "add", "1", []), (1, 1, "a", "add", "1", None), (1, 3, "a", "add", "2", ["b"]), (1, 3, "b", "add", "3", ["a"]), (1, 5, "a", "add", "1", [])],
+        "conv_id long, turn long, call_id string, tool string, arguments string, needs array<string>")
+    results = spark.createDataFrame([(1, "a", "x"), (1, "a", "y"), (1, "a", "y"), (1, "a", None), (1, "b", "z"), (1, "b", "z")], "conv_id long, call_id string, content string")
+    rows = chat_format.format_chats(messages, calls, results, {"add": {"type": "integer"}}).collect()
+    found = {(r["turn"], r["step"], r["call_id"], r["part"]): (json.loads(r["line"]), r["error"]) for r in rows}
+    assert len(found) == len(rows) == 8
+    assert {k: (x["tool_call"]["arguments"], e) for k, (x, e) in found.items() if x["role"] == "assistant"} == {
+        (1, 0, "a", 0): (1, "more than one result"), (3, 2, "a", 1): (2, "an earlier call has the same id"),
+        (3, 1, "b", 0): (3, None), (5, 0, "a", 2): (1, "an earlier call has the same id")}
+    assert {k: (x["content"], e) for k, (x, e) in found.items() if x["role"] == "tool"} == {
+        (1, 0, "a", 3): (None, "more than one result"), (1, 0, "a", 4): ("x", "more than one result"),
+        (1, 0, "a", 5): ("y", "more than one result"), (3, 1, "b", 1): ("z", None)}
