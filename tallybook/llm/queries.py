@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallybook.llm import decontamination, main_text, near_duplicates, quality_classifier, quality_rules, repeated_passages, sentencepiece, toxicity, warc
+from tallybook.llm import decontamination, main_text, near_duplicates, phrases, quality_classifier, quality_rules, repeated_passages, sentencepiece, toxicity, warc
 from tallybook.llm.storage import stored
 from tallybook.session import run_dir
 
@@ -63,3 +63,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_pages(_table(spark, root, "pages"))
+
+
+def top_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrases.collocations(_table(spark, root, "documents"))
