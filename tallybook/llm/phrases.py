@@ -7,8 +7,9 @@ word. Each group then builds its part of the tree on its own: its suffixes are
 sorted, equal ones are leaves with a count, and a phrase's count is the total of
 the leaves below it. Leads that were split are counted while they are found.
 
-Suffixes travel as four 64-bit word hashes with a count, equal ones of a block of
-text already added up. Only the phrases of the result are spelled out again.
+Words stand as 64-bit hashes until the phrases of the result are spelled out again.
+Equal suffixes of a block of text are added up before they travel, and all of a block that
+go to one group travel as one row: its distinct words once, and their places in each suffix.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from tallybook.llm.words import TextBlock, blocks, byte_set, column_or_null, mix
 #: Suffixes are cut after this many words.
 DEPTH = 4
 
-#: Suffixes that one group may hold; 36 bytes each in memory.
+#: Suffixes that one group may hold; about 50 bytes each in memory.
 GROUP_SUFFIXES = 1 << 22
 
 #: Texts are taken in blocks of about this many bytes.
@@ -58,25 +59,20 @@ class _Suffixes:
         self.lang = np.repeat(langs, self.block.n_words)
 
 
-def _lang_hashes(langs: pa.Array) -> tuple[np.ndarray, list[str]]:
-    """A number of 64 bits per row that stands for its language, and the languages."""
-    import xxhash
-
-    names = langs.to_pylist()
-    known = {name: xxhash.xxh64_intdigest(name.encode()) for name in set(names)}
-    return np.array([known[n] for n in names], dtype=np.uint64), names
-
-
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Suffixes, dict[int, str]]]:
+def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[_Suffixes]:
     for batch in batches:
-        hashes, names = _lang_hashes(batch.column(1))
+        langs = batch.column(1).to_numpy().view(np.uint64)
         for row, data, offsets in blocks(batch.column(0), BLOCK_BYTES):
-            end = row + len(offsets) - 1
-            yield _Suffixes(data, offsets, hashes[row:end]), dict(zip(hashes[row:end].tolist(), names[row:end], strict=True))
+            yield _Suffixes(data, offsets, langs[row : row + len(offsets) - 1])
+
+
+def _lang(docs: DataFrame) -> Column:
+    return F.coalesce(column_or_null(docs, "lang"), F.lit("und"))
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(column_or_null(docs, "text").alias("text"), F.coalesce(column_or_null(docs, "lang"), F.lit("und")).alias("lang"))
+    """text, and the hash that stands for its language."""
+    return docs.select(column_or_null(docs, "text").alias("text"), F.xxhash64(_lang(docs)).alias("lang"))
 
 
 def _signed(x: np.ndarray) -> pa.Array:
@@ -87,15 +83,14 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     """lang, word (hash), text, n for every distinct word of every language."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, names in _scan(batches):
+        for found in _scan(batches):
             _, at, n = np.unique(mix(found.words ^ found.lang), return_index=True, return_counts=True)
             data = found.block.data.tobytes()
             spans = zip(found.block.starts[at].tolist(), found.block.ends[at].tolist(), strict=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([names[x] for x in found.lang[at].tolist()], pa.string()), _signed(found.words[at]),
-                 pa.array([data[a:b].decode() for a, b in spans], pa.string()), pa.array(n.astype(np.int64))], ["lang", "word", "text", "n"])
+                [_signed(found.lang[at]), _signed(found.words[at]), pa.array([data[a:b].decode() for a, b in spans], pa.string()), pa.array(n.astype(np.int64))], ["lang", "word", "text", "n"])
 
-    rows = _texts(docs).mapInArrow(run, "lang string, word long, text string, n long")
+    rows = _texts(docs).mapInArrow(run, "lang long, word long, text string, n long")
     return rows.groupBy("lang", "word", "text").agg(F.sum("n").alias("n"))
 
 
@@ -104,43 +99,65 @@ def _longer_leads(docs: DataFrame, leads: np.ndarray, size: int, limit: int) ->
     sent = docs.sparkSession.sparkContext.broadcast(leads)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, names in _scan(batches):
+        for found in _scan(batches):
             at = np.flatnonzero(found.left >= size)
             at = at[np.isin(mix(run_hashes(found.words, at, size - 1) ^ found.lang[at]), sent.value)]
             key, first, n = np.unique(mix(run_hashes(found.words, at, size) ^ found.lang[at]), return_index=True, return_counts=True)
             first = at[first]
             words = [_signed(found.words[first + i]) if i < size else pa.array(np.zeros(len(key), np.int64)) for i in range(DEPTH)]
-            yield pa.RecordBatch.from_arrays([_signed(key), pa.array([names[x] for x in found.lang[first].tolist()], pa.string()), *words,
-                                              pa.array(n.astype(np.int64))], ["lead", "lang", *_KEYS, "n"])
+            yield pa.RecordBatch.from_arrays([_signed(key), _signed(found.lang[first]), *words, pa.array(n.astype(np.int64))], ["lead", "lang", *_KEYS, "n"])
 
-    rows = _texts(docs).mapInArrow(run, f"lead long, lang string, {', '.join(f'{k} long' for k in _KEYS)}, n long")
+    rows = _texts(docs).mapInArrow(run, f"lead long, lang long, {', '.join(f'{k} long' for k in _KEYS)}, n long")
     return rows.groupBy("lead", "lang", *_KEYS).agg(F.sum("n").alias("n")).filter(F.col("n") > limit)
 
 
-def _tree_counts(suffixes: pa.Table, min_count: int) -> pa.Table:
+def _packed(part: np.ndarray, depth: np.ndarray, n: np.ndarray, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row per part: the distinct values of its suffixes' columns, and for each suffix their places, depth and count."""
+    order = np.argsort(part, kind="stable")
+    parts, starts = np.unique(part[order], return_index=True)
+    rows: tuple[list, ...] = ([], [], [], [])
+    for rows_of_part in np.split(order, starts[1:]) if len(parts) else []:
+        values, places = np.unique(np.concatenate([c[rows_of_part] for c in columns]), return_inverse=True)
+        narrow = np.uint16 if len(values) <= 1 << 16 else np.uint32
+        for held, array in zip(rows, (values, places.astype(narrow), depth[rows_of_part].astype(np.uint8), n[rows_of_part].astype(np.uint32)), strict=True):
+            held.append(array.tobytes())
+    return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int32)), *[pa.array(r, pa.binary()) for r in rows]], _PACKED)
+
+
+_PACKED = ["part", "hashes", "places", "depth", "n"]
+
+
+def _unpacked(group: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """depth, count and columns of all suffixes of a part."""
+    depths, counts, columns = [], [], []
+    for hashes, places, depth, n in zip(*(group[c].to_pylist() for c in _PACKED[1:]), strict=True):
+        values = np.frombuffer(hashes, np.int64)
+        narrow = np.uint16 if len(values) <= 1 << 16 else np.uint32
+        columns.append(values[np.frombuffer(places, narrow)].reshape(DEPTH + 1, -1))
+        depths.append(np.frombuffer(depth, np.uint8))
+        counts.append(np.frombuffer(n, np.uint32))
+    return np.concatenate(depths), np.concatenate(counts).astype(np.int64), list(np.concatenate(columns, axis=1))
+
+
+def _tree_counts(group: pa.Table, min_count: int) -> pa.Table:
     """Counts of all phrases in one group of suffixes, read from the sorted suffixes' totals.
 
-    `depth` is the number of leading words that all suffixes dealt by the same lead share;
-    phrases shorter than it are counted elsewhere.
+    A suffix's depth is the length of the lead it was dealt by; shorter phrases are counted elsewhere.
     """
-    lang = suffixes["lang"].combine_chunks().dictionary_encode()
-    codes = lang.indices.to_numpy(zero_copy_only=False)
-    words = [suffixes[k].to_numpy() for k in _KEYS]
-    depth, n = suffixes["depth"].to_numpy(), suffixes["n"].to_numpy()
-    order = np.lexsort([*reversed(words), codes])
-    codes, depth, n, words = codes[order], depth[order], n[order], [w[order] for w in words]
+    depth, n, columns = _unpacked(group)
+    order = np.lexsort(columns[::-1])
+    depth, n, (lang, *words) = depth[order], n[order], [c[order] for c in columns]
     new = np.ones(len(n), dtype=bool)
-    new[1:] = codes[1:] != codes[:-1]
+    new[1:] = lang[1:] != lang[:-1]
     out = []
     for size, word in enumerate(words, 1):
         new[1:] |= word[1:] != word[:-1]
         starts = np.flatnonzero(new)
-        totals = np.add.reduceat(n, starts) if len(n) else n
+        totals = np.add.reduceat(n, starts)
         kept = (totals >= min_count) & (word[starts] != 0) & (depth[starts] <= size)
         at = starts[kept]
-        columns = [w[at] if i < size else np.zeros(len(at), np.int64) for i, w in enumerate(words)]
-        out.append(pa.table({"lang": lang.dictionary.take(pa.array(codes[at])), "size": pa.array(np.full(len(at), size, np.int32)),
-                             **dict(zip(_KEYS, columns, strict=True)), "n": totals[kept]}))
+        phrase = [w[at] if i < size else np.zeros(len(at), np.int64) for i, w in enumerate(words)]
+        out.append(pa.table({"lang": lang[at], "size": np.full(len(at), size, np.int32), **dict(zip(_KEYS, phrase, strict=True)), "n": totals[kept]}))
     return pa.concat_tables(out)
 
 
@@ -158,7 +175,8 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int, group_suffi
     counted, leads = [], []
     heavy = words.filter(F.col("n") > limit).select("lang", F.col("word").alias("w1"), *[F.lit(0).cast("long").alias(k) for k in _KEYS[1:]], "n")
     rows = heavy.select("lang", "w1").toArrow()
-    found = _heavy_words(rows)
+    langs, first_words = (rows[c].to_numpy().view(np.uint64) for c in ("lang", "w1"))
+    found = np.sort(mix(run_hashes(first_words, np.arange(len(first_words)), 1) ^ langs))
     for size in range(1, DEPTH):
         counted.append(heavy.select("lang", F.lit(size).alias("size"), *_KEYS, "n"))
         leads.append(found)
@@ -169,7 +187,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int, group_suffi
     sent = spark.sparkContext.broadcast(leads)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, names in _scan(batches):
+        for found in _scan(batches):
             at = np.arange(len(found.words))
             left = found.left
             shown = [np.where(left > i, found.words[np.minimum(at + i, len(at) - 1)], np.uint64(0)) for i in range(DEPTH)] if len(at) else [found.words] * DEPTH
@@ -188,27 +206,16 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int, group_suffi
                 depth[longer] = size + 1
                 key[longer] = mix(run_hashes(found.words, first[longer], size + 1) ^ found.lang[first[longer]])
             first, n, depth, key = first[~done], n[~done], depth[~done], key[~done]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array((key % np.uint64(groups)).astype(np.int32)), pa.array([names[x] for x in found.lang[first].tolist()], pa.string()),
-                 pa.array(depth), *[_signed(w[first]) for w in shown], pa.array(n.astype(np.int64))], ["part", "lang", "depth", *_KEYS, "n"])
+            yield _packed(key % np.uint64(groups), depth, n, [found.lang[first], *[w[first] for w in shown]])
 
     columns = ", ".join(f"{k} long" for k in _KEYS)
-    suffixes = _texts(docs).mapInArrow(run, f"part int, lang string, depth int, {columns}, n long")
-    trees = suffixes.groupBy("part").applyInArrow(lambda group: _tree_counts(group, min_count), f"lang string, size int, {columns}, n long")
+    suffixes = _texts(docs).mapInArrow(run, "part int, hashes binary, places binary, depth binary, n binary")
+    trees = suffixes.groupBy("part").applyInArrow(lambda group: _tree_counts(group, min_count), f"lang long, size int, {columns}, n long")
     for leads_of_size in counted:
         trees = trees.unionByName(leads_of_size.filter(F.col("n") >= min_count))
     return trees
 
 
-def _heavy_words(rows: pa.Table) -> np.ndarray:
-    """Leads of one word as the tasks compute them."""
-    if not len(rows):
-        return np.zeros(0, np.uint64)
-    langs, _ = _lang_hashes(rows["lang"])
-    words = rows["w1"].to_numpy().view(np.uint64)
-    return np.sort(mix(run_hashes(words, np.arange(len(words)), 1) ^ langs))
-
-
 def _part(first: int, last: int) -> list[Column]:
     """Words first to last (from 1) of a phrase as the key of that part."""
     return [F.col(_KEYS[i]) if i < last else F.lit(0).cast("long") for i in range(first - 1, last)] + \
@@ -266,6 +273,7 @@ def collocations(docs: DataFrame, min_count: int = 30, top: int = 2000, group_su
                .groupBy("lang", "phrase").agg(F.sort_array(F.collect_list(F.struct("i", "text"))).alias("words"))
                .select("lang", F.col("phrase").alias("key"), F.array_join(F.col("words.text"), " ").alias("phrase")))
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    rows = best.withColumnRenamed("phrase", "key").join(spelled, ["lang", "key"]).join(totals, "lang")
+    names = docs.select(_lang(docs).alias("name")).distinct().select("name", F.xxhash64("name").alias("lang"))
+    rows = best.withColumnRenamed("phrase", "key").join(spelled, ["lang", "key"]).join(totals, "lang").join(names, "lang")
     return (rows.withColumn("rank", F.row_number().over(by_lang.orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("long"))
-            .filter(F.col("rank") <= top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
+            .filter(F.col("rank") <= top).select(F.col("name").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score"))
