@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallybook.llm import decontamination, main_text, near_duplicates, phrases, quality_classifier, quality_rules, repeated_passages, sentencepiece, toxicity, warc
+from tallybook.llm import decontamination, main_text, near_duplicates, personal_data, phrases, quality_classifier, quality_rules, repeated_passages, sentencepiece, toxicity, warc
 from tallybook.llm.storage import stored
 from tallybook.session import run_dir
 
@@ -68,3 +69,16 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def top_phrases(spark: SparkSession, root: str) -> DataFrame:
     """The strongest collocations of every language."""
     return phrases.collocations(_table(spark, root, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data: counts and a digest of what exact rules find, and all spans."""
+    docs = _table(spark, root, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.learn_patterns(docs))
+    exact = F.filter("spans", lambda s: ~s["learned"])
+    counts = [F.size(F.filter(exact, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", *counts, F.sha2(listed(exact), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
