@@ -76,7 +76,8 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents")
     found = personal_data.find_personal_data(docs, personal_data.learn_patterns(docs))
     exact = F.filter("spans", lambda s: ~s["learned"])
-    counts = [F.size(F.filter(exact, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    kinds = F.transform(exact, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

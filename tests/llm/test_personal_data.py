@@ -1,11 +1,13 @@
 """Personal data against the plain patterns, and patterns learned from made-up sentences. No number or address here is real."""
 
+import hashlib
 import random
 import re
 
 import pytest
 
 from tallybook.llm import personal_data as pd
+from tallybook.llm import queries
 
 
 def plain(text):
@@ -62,3 +64,13 @@ def test_patterns_reach_unseen_identifiers(spark):
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pd.find_personal_data(docs, pd.learn_patterns(docs)).collect() == []
+
+
+def test_counts_and_digest_of_all_documents(spark, scratch_dir):
+    texts = ["a@b.c and 1.2.3.4, a@b.c", None, "", "+1 (23) 456-7890"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {r["doc_id"]: r for r in queries.personal_data_spans(spark, scratch_dir).collect()}
+    for i, text in enumerate(texts):
+        spans = ",".join(f"{k}:{a}:{b}" for k, a, b in plain(text or ""))
+        assert (found[i]["spans"], found[i]["base_sha256"]) == (spans, hashlib.sha256(spans.encode()).hexdigest())
+    assert [found[0][f"n_{k}"] for k in ("email", "ip", "card", "phone")] == [2, 1, 0, 0]
