@@ -181,7 +181,7 @@ def _pattern_counts(sample: DataFrame) -> DataFrame:
     return counted.groupBy("size", "value").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def learn_grammar(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_patterns: int = 5000) -> Grammar:
+def learn_grammar(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> Grammar:
     """Learn insult words and clause weights from at most max_rows toxic and max_rows clean documents.
 
     A word beginning is an insult if toxic documents hold it too often for
@@ -199,8 +199,7 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_
             return Grammar()
         least = max(3, int(np.ceil(np.log(1e-6) / np.log(toxic / (toxic + clean)))))
         rate = F.col("toxic") / toxic / ((F.col("clean") + 0.5) / clean)
-        found = (_pattern_counts(sample).filter((F.col("toxic") >= least) & (rate >= 20))
-                 .orderBy(F.desc("toxic"), "size", "value").limit(max_patterns).collect())
+        found = _pattern_counts(sample).filter((F.col("toxic") >= least) & (rate >= 20)).collect()
         prefixes = sorted((np.uint64(r["value"] & (2**64 - 1)), r["size"]) for r in found if r["size"] < 9)
         low, high = [], []
         for value, size in prefixes:  # a beginning within a shorter one adds nothing
