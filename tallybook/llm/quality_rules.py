@@ -170,9 +170,8 @@ def _measure(raw: np.ndarray, offsets: np.ndarray, langs: np.ndarray, references
     text_of_word = np.repeat(np.arange(n), n_words)
     n_repeat = np.bincount(text_of_word[np.cumsum(covered)[:-1] > 0], minlength=n)
 
-    ends = np.unique(np.concatenate([np.flatnonzero(raw == 10), offsets[1:]]))
-    begins = np.concatenate([[0], ends[:-1]])
-    begins = np.where((begins < len(raw)) & ~np.isin(begins, offsets), begins + 1, begins)
+    breaks = np.flatnonzero(raw == 10)
+    begins, ends = np.sort(np.concatenate([offsets[:-1], breaks + 1])), np.sort(np.concatenate([breaks, offsets[1:]]))
     lines = block.span_hashes(begins, ends)
     with_word = np.searchsorted(block.starts, ends) > np.searchsorted(block.starts, begins)
     text_of_line = np.searchsorted(offsets, begins, side="right") - 1

@@ -244,3 +244,9 @@ def test_quality_on_held_out_rows(labelled, no_docs):
     assert sum(r["predicted"] == truth[r["doc_id"]] for r in held) >= 0.95 * len(held)
     assert quality_classifier.fit(measured, labels.limit(0)) is None
     assert quality_classifier.score_quality(quality_classifier.document_statistics(no_docs), None).count() == 0
+
+
+@pytest.mark.parametrize(("text", "repeats"), [("\nfoo bar\nfoo bar", 1), ("foo\n\n\nfoo\nfoo", 2), ("foo\nfoo\n", 1), ("\n\n", 0), ("", 0), ("foo", 0)])
+def test_repeated_lines_next_to_line_ends(spark, text, repeats):
+    docs = spark.createDataFrame([(0, "foo\n"), (1, text), (2, "foo")], "doc_id long, text string").coalesce(1)
+    assert [r["n_dup_lines"] for r in quality_rules.quality_rules(docs).orderBy("doc_id").collect()] == [0, repeats, 0]
