@@ -4,12 +4,14 @@ The pages are made up: every page combines one way to mark up an article with
 several kinds of surroundings (menus, adverts, notices, reader comments and so
 on) as sites commonly write them. The attribute `data-main` marks the element
 that holds the article; what lies outside or carries data-main="no" is not
-main text.
+main text. Some articles have no element of their own: their paragraphs, or
+their bare text, stand directly in the body.
 """
 
 from __future__ import annotations
 
 import random
+import re
 
 ARTICLES = [
     '<article data-main="yes">{}</article>', '<main data-main="yes">{}</main>', '<main><article data-main="yes">{}</article></main>',
@@ -30,6 +32,8 @@ AFTER = [
     '<div class="sidebar"><h3>{short}</h3><ul>{links}</ul></div>', '<section class="comments" id="comments"><h2>{short}</h2><div class="comment"><p>{text}</p><p>{text}</p></div></section>',
     '<div class="related"><h3>{short}</h3><ul>{links}</ul></div>', '<form class="newsletter"><p>{short}</p><label>{short}</label></form>',
     '<div id="footer"><p>{text}</p></div>', '<ol class="comment-list"><li class="comment"><p>{text}</p></li><li class="comment"><p>{text}</p></li></ol>',
+    '<div id="comments"><ol><li><p>{text}</p></li><li><p>{text}</p></li></ol></div>', '<div class="comments-area"><ul><li>{text}</li><li><p>{text}</p></li></ul></div>',
+    '<div id="footer"><ul><li>{text}</li><li>{text}</li></ul></div>', '<footer class="site-footer"><ul><li>{text}</li><li><p>{short}</p></li></ul></footer>',
     '<aside class="sidebar widget"><p>{text}</p></aside>', '<div class="share social">{links}</div>', '<div class="copyright">{short}</div>',
 ]
 INSIDE = [
@@ -50,7 +54,12 @@ def _fill(rng: random.Random, template: str) -> str:
     return template.replace("{short}", _words(rng, 1, 5)).replace("{links}", links)
 
 
-def _article(rng: random.Random) -> str:
+def _outside(block: str) -> str:
+    """The block with its outermost element marked as no main text."""
+    return re.sub(r"^<(\w+)", r'<\1 data-main="no"', block)
+
+
+def _article(rng: random.Random) -> list[str]:
     parts = [f"<h1>{_words(rng, 2, 12)}</h1>"] if rng.random() < 0.8 else []
     for _ in range(rng.randint(1, 14)):
         kind = rng.random()
@@ -64,7 +73,7 @@ def _article(rng: random.Random) -> str:
             parts.append(f"<blockquote><p>{_words(rng, 4, 40)}</p></blockquote>")
         else:
             parts.append(_fill(rng, rng.choice(INSIDE)))
-    return "".join(parts)
+    return parts
 
 
 def labelled_pages(n: int = 500, seed: int = 11) -> list[str]:
@@ -73,9 +82,16 @@ def labelled_pages(n: int = 500, seed: int = 11) -> list[str]:
     pages = []
     for _ in range(n):
         before = [_fill(rng, x) for x in rng.sample(BEFORE, rng.randint(0, 4))]
-        after = [_fill(rng, x) for x in rng.sample(AFTER, rng.randint(0, 4))]
-        body = "".join([*before, rng.choice(ARTICLES).format(_article(rng)), *after])
-        if rng.random() < 0.3:
+        after = [_fill(rng, x) for x in rng.sample(AFTER, rng.randint(0, 6))]
+        article, marked, layout = _article(rng), "", rng.random()
+        if layout < 0.16:
+            marked = ' data-main="yes"'
+            before, after = ([_outside(block) for block in blocks] for blocks in (before, after))
+            article = article if layout < 0.1 else [f"{_words(rng, 5, 200)}.<br>" for _ in article]
+        else:
+            article = [rng.choice(ARTICLES).format("".join(article))]
+        body = "".join([*before, *article, *after])
+        if not marked and rng.random() < 0.3:
             body = f'<div class="{rng.choice(["wrapper", "container", "page", "site"])}">{body}</div>'
-        pages.append(f"<html><head><title>{_words(rng, 2, 6)}</title></head><body>{body}</body></html>")
+        pages.append(f"<html><head><title>{_words(rng, 2, 6)}</title></head><body{marked}>{body}</body></html>")
     return pages

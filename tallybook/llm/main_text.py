@@ -123,6 +123,8 @@ def parse(html: str) -> Page:
                         break
                 elif open_tags[i][0] in scope.split():
                     break
+            if tag == "body" and "data-main" in match[3]:
+                page.kinds[0] = ("html", match[3])
             if tag not in VOID and tag not in ("html", "body", "head"):
                 page.parents.append(open_tags[-1][1])
                 page.kinds.append((tag, match[3]))
@@ -152,6 +154,15 @@ def text_features(chars: int, link_chars: int) -> tuple[str, ...]:
     return (length, "links") if chars and 2 * link_chars > chars else (length,)
 
 
+def features(page: Page, i: int) -> tuple[str, ...]:
+    """All that speaks for or against element i. The page as a whole can only be main text if text stands directly in it."""
+    found = (*element_features(*page.kinds[i]), *text_features(page.chars[i], page.link_chars[i]))
+    if i > 0:
+        return found
+    direct = page.chars[0] or any(parent == 0 and tag == "p" for parent, (tag, _) in zip(page.parents, page.kinds, strict=True))
+    return (*found, "text in body" if direct else "no text in body")
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """Feature weights (log odds of main text) and the parent-child potentials [parent][child]."""
@@ -165,8 +176,7 @@ class TreeModel:
         weights, n = self.weights, len(page.parents)
         zero, one = [1.0] * n, [1.0] * n
         for i in range(n):
-            odds = sum(weights.get(f, 0.0) for f in element_features(*page.kinds[i]))
-            odds += sum(weights.get(f, 0.0) for f in text_features(page.chars[i], page.link_chars[i]))
+            odds = sum(weights.get(f, 0.0) for f in features(page, i))
             one[i] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
             zero[i] = 1 - one[i] + 1e-13
         up0, up1 = [1.0] * n, [1.0] * n
@@ -216,7 +226,7 @@ def train(pages: list[str] | None = None, steps: int = 200) -> TreeModel:
         page = parse(html)
         truth = labels_of(page)
         for i, parent in enumerate(page.parents):
-            rows.append((*element_features(*page.kinds[i]), *text_features(page.chars[i], page.link_chars[i])))
+            rows.append(features(page, i))
             labels.append(truth[i])
             above.append(truth[parent] if parent >= 0 else 0)
             if parent >= 0:

@@ -60,8 +60,7 @@ def test_main_text_on_unseen_labelled_pages(model):
 def test_marginals_equal_full_enumeration(model):
     page = main_text.parse('<body><nav><a>x</a></nav><article><h1>t</h1><p>some words</article>')
     n, total, one = len(page.parents), 0.0, [0.0] * len(page.parents)
-    odds = [2.718281828459045 ** sum(model.weights.get(f, 0) for f in (*main_text.element_features(*k), *main_text.text_features(c, a)))
-            for k, c, a in zip(page.kinds, page.chars, page.link_chars, strict=True)]
+    odds = [2.718281828459045 ** sum(model.weights.get(f, 0) for f in main_text.features(page, i)) for i in range(n)]
     for case in range(2**n):
         label = [case >> i & 1 for i in range(n)]
         weight = 1.0
@@ -132,3 +131,18 @@ def test_calls_and_results_that_share_an_id_are_all_written(spark):
     assert {k: (x["content"], e) for k, (x, e) in found.items() if x["role"] == "tool"} == {
         (1, 0, "a", 3): (None, "more than one result"), (1, 0, "a", 4): ("x", "more than one result"),
         (1, 0, "a", 5): ("y", "more than one result"), (3, 1, "b", 1): ("z", None)}
+
+
+PARAGRAPH = "Many words make up this paragraph of an article about everyday things. " * 4
+REMARK = "<li><p>I liked this one a lot, thanks.</p></li><li>Not so sure about that, are you?</li>"
+
+
+@pytest.mark.parametrize("page", [
+    "<body>{p}{p}{p}</body>", "<body>{t}<br><br>{t}{t}</body>",
+    "<body><nav><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></nav>{p}{p}{p}<footer><p>Copyright notice of the firm.</p></footer></body>",
+    "<body><article>{p}{p}{p}</article><div id='comments'><ol>{r}</ol></div></body>",
+    "<body><div class='entry-content'>{p}{p}{p}</div><div id='comments' class='comments-area'><ol class='comment-list'>{r}</ol></div></body>",
+    "<body><div id='content'><div>{p}{p}{p}</div></div><div id='footer'><ul>{r}</ul></div></body>"])
+def test_plain_pages_and_lists_of_comments(model, page):
+    """Made-up pages: articles without an element of their own, comments and footers made of lists."""
+    assert model.extract(page.format(p=f"<p>{PARAGRAPH}</p>", t=PARAGRAPH, r=REMARK)) == " ".join((PARAGRAPH * 3).split())
