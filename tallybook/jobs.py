@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.plans import audit as au
 from tallybook.plans import flights as fl
+from tallybook.plans import instants as ins
 from tallybook.plans import promotions as pm
 from tallybook.plans import quality as qu
 from tallybook.plans import retail as rt
+from tallybook.plans import sales as sa
 from tallybook.session import run_dir
 from tallybook.sources.schemas import SCHEMAS, SHOP_TABLES
 from tallybook.sources.tables import read_table, scan_table
@@ -459,6 +461,50 @@ def flights_clean_load(spark: SparkSession, root: str) -> DataFrame:
     return qu.flights_clean_load(spark, root, run_dir(spark, "flights_clean_load"))
 
 
+def flight_instants_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Writes the next version of the tables in ``target`` (default: a new folder)."""
+    f, a = _t(spark, root, "flights", "airports")
+    return ins.load_flight_instants(f, a, target or run_dir(spark, "flight_instants"))
+
+
+def aircraft_sequence_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the flight instants into a new folder and audits them from there."""
+    return ins.aircraft_sequence_audit(flight_instants_load(spark, root))
+
+
+# ---------------------------------------------------------------- sales and versions
+
+def sales_fact_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Writes the next version of the tables in ``target`` (default: a new folder)."""
+    i, o, c, p = _t(spark, root, "order_items", "shop_orders", "customers", "products")
+    return sa.load_sales(i, o, c, p, target or run_dir(spark, "sales"))
+
+
+def sales_report(spark: SparkSession, root: str) -> DataFrame:
+    i, o, c, p = _t(spark, root, "order_items", "shop_orders", "customers", "products")
+    return sa.sales_report(sa.sales_lines(i, o, c, p))
+
+
+def month_close_revenue_changes(spark: SparkSession, root: str) -> DataFrame:
+    (o,) = _t(spark, root, "shop_orders")
+    return sa.month_close_revenue_changes(o)
+
+
+def customer_region_history(spark: SparkSession, root: str) -> DataFrame:
+    (c,) = _t(spark, root, "customers")
+    return sa.customer_region_history(c)
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    o, c = _t(spark, root, "shop_orders", "customers")
+    return sa.customer_cohort_retention(o, c)
+
+
+def customer_value_scores(spark: SparkSession, root: str) -> DataFrame:
+    o, c = _t(spark, root, "shop_orders", "customers")
+    return sa.customer_value_scores(o, c)
+
+
 # ---------------------------------------------------------------- streaming
 
 def daily_revenue_stream(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

@@ -675,6 +675,12 @@ def zone_day_offsets(a: DataFrame, first_day: Column, last_day: Column) -> DataF
     return steady.select("tzone", "d", *shifted)
 
 
+def zone_offsets_for(f: DataFrame, a: DataFrame) -> DataFrame:
+    """The steady offsets of all days around the flights' dates; reads the dates once, right away."""
+    lo, hi = f.agg(F.min("flight_date"), F.max("flight_date")).first()
+    return zone_day_offsets(a, F.date_sub(F.lit(lo).cast("date"), 1), F.date_add(F.lit(hi).cast("date"), 1))
+
+
 def local_to_utc_minutes(day: Column, minutes: Column, zone: Column, steady: Column) -> Column:
     """UTC minutes since the epoch of local ``day`` plus ``minutes`` in ``zone``.
 
@@ -702,9 +708,7 @@ def zone_aware_duration_diff(f: DataFrame, a: DataFrame) -> DataFrame:
     clock change.
     """
     done = completed(f)
-    span = done.agg(F.struct(F.min("flight_date").alias("lo"),
-                             F.max("flight_date").alias("hi"))).scalar()
-    offsets = zone_day_offsets(a, F.date_sub(span["lo"], 1), F.date_add(span["hi"], 1))
+    offsets = zone_offsets_for(done, a)
     zones = a.select("faa", "tzone", zone_known(F.col("tzone")).alias("zone_ok"))
     oz = zones.select(F.col("faa").alias("origin"), F.col("tzone").alias("oz"),
                       F.col("zone_ok").alias("oz_ok"))

@@ -300,13 +300,13 @@ def promotion_spend_per_order(c: DataFrame, o: DataFrame, i: DataFrame, p: DataF
                               pr: DataFrame) -> DataFrame:
     """Per customer: orders with a promoted line and list spend per such order.
 
-    A line is promoted when any promotion of its product is active on the order
-    date; it counts once however many overlap.
+    A line is promoted when its product is in the catalogue and any promotion of
+    it is active on the order date; it counts once however many overlap.
     """
     days = _promotion_days(pr, o).select("product_id", F.col("day").alias("order_date")).distinct()
     promoted = (_line_orders(i, o).where(F.col("customer_id").isNotNull())
                 .join(days, ["product_id", "order_date"], "left_semi")
-                .join(_list_price(p), "product_id", "left"))
+                .join(_list_price(p), "product_id"))
     per = (promoted.groupBy("customer_id")
            .agg(F.sum(F.col("quantity") * F.col("unit_price")).alias("s"),
                 F.count_distinct("order_id").alias("num_promoted_orders")))
@@ -323,7 +323,7 @@ WITH promoted AS (
   FROM customers c
   JOIN shop_orders o ON o.customer_id = c.customer_id
   JOIN order_items i ON i.order_id = o.order_id
-  LEFT JOIN products p ON p.product_id = i.product_id
+  JOIN products p ON p.product_id = i.product_id
   WHERE EXISTS (SELECT 1 FROM promotions pr WHERE pr.product_id = i.product_id
                 AND o.order_date BETWEEN pr.start_date AND pr.end_date)
 )
