@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybook.plans import audit as au
+from tallybook.plans import database as db
 from tallybook.plans import flights as fl
 from tallybook.plans import instants as ins
 from tallybook.plans import promotions as pm
 from tallybook.plans import quality as qu
+from tallybook.plans import recommendations as rec
 from tallybook.plans import retail as rt
 from tallybook.plans import sales as sa
 from tallybook.session import run_dir
@@ -339,6 +341,11 @@ def paired_duration_t(spark: SparkSession, root: str) -> DataFrame:
     return fl.paired_duration_t(f, a)
 
 
+def airline_duration_bias(spark: SparkSession, root: str) -> DataFrame:
+    f, a = _t(spark, root, "flights", "airports")
+    return fl.airline_duration_bias(f, a)
+
+
 def arrivals_after_utc_midnight(spark: SparkSession, root: str) -> DataFrame:
     f, a = _t(spark, root, "flights", "airports")
     return fl.arrivals_after_utc_midnight(f, a)
@@ -485,6 +492,17 @@ def sales_report(spark: SparkSession, root: str) -> DataFrame:
     return sa.sales_report(sa.sales_lines(i, o, c, p))
 
 
+def shop_database_load(spark: SparkSession, root: str, database: str | None = None) -> DataFrame:
+    """Publishes to ``database``, stored in a new folder (default: a database with a name of its own)."""
+    folder = run_dir(spark, "shop_database")
+    return db.publish_shop_database(spark, root, database or f"shop_{folder.rsplit('/', 1)[-1]}", folder)
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    o, i, p = _t(spark, root, "shop_orders", "order_items", "products")
+    return rec.product_recommendations(o, i, p)
+
+
 def month_close_revenue_changes(spark: SparkSession, root: str) -> DataFrame:
     (o,) = _t(spark, root, "shop_orders")
     return sa.month_close_revenue_changes(o)

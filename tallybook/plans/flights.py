@@ -29,6 +29,7 @@ from tallybook.functions.clocks import (MINUTES_PER_DAY, clock_minutes, clock_te
                                         hhmm_minutes, minutes_text, offset_minutes,
                                         rolled_duration, utc_minutes)
 from tallybook.functions.exact import half_up_div, percent_half_up
+from tallybook.functions.statistics import student_t_p_value
 from tallybook.operators.joins import fits_broadcast
 from tallybook.plans.sql_text import percent
 
@@ -473,6 +474,26 @@ FROM ({_sql_utc_diff(True)})
 """
 
 
+def airline_duration_bias(f: DataFrame, a: DataFrame) -> DataFrame:
+    """Whether computed and reported durations differ by more than chance, per airline and over all (NULL airline).
+
+    The paired t test of ``paired_duration_t`` with its two-sided p-value. Flights are
+    summed up once; the overall row adds up the airlines' exact sums.
+    """
+    d = F.col("diff_interval").cast("long")
+    per = (utc_frame(f, a).where(d.isNotNull()).groupBy("airline")
+           .agg(F.count(d).alias("n"), F.sum(d).alias("s"), F.sum(d * d).alias("q")))
+    total = per.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "s", "q")])
+    both = per.unionByName(total.select(F.lit(None).cast("string").alias("airline"), "*"))
+    n, s, q = (F.col(c).cast("decimal(19,0)") for c in ("n", "s", "q"))
+    # Exact up to the division: n * (n - 1) times the squared standard deviation.
+    spread = (n * q - s * s).cast("double")
+    mean = F.try_divide(F.col("s").cast("double"), F.col("n"))
+    t = F.when((F.col("n") >= 2) & (spread > 0), F.col("s") / F.sqrt(spread / (F.col("n") - 1)))
+    return (both.select("airline", "n", mean.alias("mean_diff"), t.alias("t_statistic"))
+            .withColumn("p_value", student_t_p_value(F.col("t_statistic"), (F.col("n") - 1).cast("double"))))
+
+
 def arrivals_after_utc_midnight(f: DataFrame, a: DataFrame) -> DataFrame:
     """Flights whose UTC arrival clock is earlier than the UTC departure clock, with raw range."""
     raw = F.col("arr_utc") - F.col("dep_utc")

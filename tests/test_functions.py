@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallybook.functions.clocks import (clock_minutes, clock_text, hhmm_minutes, minutes_text,
                                         offset_minutes, rolled_duration, utc_minutes)
 from tallybook.functions.exact import half_up_div, percent_half_up
+from tallybook.functions.statistics import student_t_p_value
+from tallybook.plans import flights
+from tallybook.sources.tables import read_table
+from tests.conftest import sf_dir
 
 
 def test_clock_decoding(spark):
@@ -72,3 +77,21 @@ def test_composite_primary_key(spark):
     got = sorted((r["key_value"] or "", r["n_rows"], r["violation"])
                  for r in primary_key_violations(df, "t", ["a", "b"]).collect())
     assert got == [("", 2, "null"), ("1|1", 2, "duplicate")]
+
+
+def test_student_t_p_values_match_a_printed_table(spark):
+    """Critical values of the two-sided test from printed tables of Student's t."""
+    table = [(12.706, 1, 0.05), (2.228139, 10, 0.05), (2.0452, 29, 0.05), (1.9600, 10_000_000, 0.05), (3.1693, 10, 0.01), (2.7564, 29, 0.01), (0.0, 7, 1.0), (-2.228139, 10, 0.05)]
+    df = spark.createDataFrame([(*r[:2], r[2]) for r in table] + [(None, 3, None)], "t double, dof long, p double")
+    for r in df.select("p", student_t_p_value(F.col("t"), F.col("dof").cast("double")).alias("found")).collect():
+        assert r["found"] == (None if r["p"] is None else pytest.approx(r["p"], abs=2e-5))
+
+
+def test_bias_of_all_airlines_equals_the_paired_test(spark):
+    f, a = (read_table(spark, sf_dir("sf0.001"), t) for t in ("flights", "airports"))
+    rows = flights.airline_duration_bias(f, a).collect()
+    whole = next(r for r in rows if r["airline"] is None)
+    paired = flights.paired_duration_t(f, a).first()
+    assert whole["n"] == paired["n"] == sum(r["n"] for r in rows) - whole["n"]
+    assert (whole["mean_diff"], whole["t_statistic"]) == pytest.approx((paired["mean_diff"], paired["t_statistic"]))
+    assert [tuple(r) for r in flights.airline_duration_bias(f.limit(0), a).collect()] == [(None, 0, None, None, None)]
