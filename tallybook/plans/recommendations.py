@@ -30,6 +30,8 @@ from tallybook.session import shared_dir
 #: How much the learned interest may count beside popularity; 0 is the plain best-seller list.
 WEIGHTS = (0.0, 0.1, 0.3, 1.0, 3.0, 10.0)
 
+_schema = pa.schema([("place", pa.int32()), ("pairs", pa.list_(pa.float64())), ("buyers", pa.float64())])
+
 #: Customers are scored in blocks of this many.
 BLOCK = 512
 
@@ -81,15 +83,22 @@ def learn_interest(customers: DataFrame, size: int, until: dt.date | None = None
     def total(group: pa.Table) -> pa.Table:
         return pa.table({"place": group["place"][:1], "pairs": [np.sum(group["pairs"].to_pylist(), axis=0)], "buyers": [np.sum(group["buyers"].to_numpy())]})
 
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, _schema).sort_by("place")
+        if len(rows):
+            inverse = np.linalg.inv(rows["pairs"].combine_chunks().flatten().to_numpy().reshape(size, size) + strength * np.eye(size))
+            weights = -inverse / np.diag(inverse)
+            np.fill_diagonal(weights, 0)
+            yield pa.RecordBatch.from_arrays([rows["place"].combine_chunks(), pa.array(list(weights)), rows["buyers"].combine_chunks()], _schema.names)
+
+    # One task solves for the whole shelf, whose size is bounded.
     kind = "place int, pairs array<double>, buyers double"
-    rows = customers.select("places", "dates").mapInArrow(add_up, kind).groupBy("place").applyInArrow(total, kind).toArrow().sort_by("place")
+    sums = customers.select("places", "dates").mapInArrow(add_up, kind).groupBy("place").applyInArrow(total, kind)
+    rows = sums.repartition(1).mapInArrow(solve, kind).toArrow()
     if not len(rows):
         return np.zeros(size), np.zeros((size, size))
     buyers = rows["buyers"].to_numpy()
-    inverse = np.linalg.inv(np.array(rows["pairs"].to_pylist()) + strength * np.eye(size))
-    weights = -inverse / np.diag(inverse)
-    np.fill_diagonal(weights, 0)
-    return buyers / max(buyers.max(initial=0), 1), weights
+    return buyers / max(buyers.max(initial=0), 1), rows["pairs"].combine_chunks().flatten().to_numpy().reshape(size, size)
 
 
 def _best(known: np.ndarray, popularity: np.ndarray, interest: np.ndarray, weight: float, top: int) -> tuple[np.ndarray, np.ndarray]:
