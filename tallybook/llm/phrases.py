@@ -30,6 +30,9 @@ DEPTH = 4
 #: Suffixes that one group may hold; about 50 bytes each in memory.
 GROUP_SUFFIXES = 1 << 21
 
+#: Small corpora are dealt into this many groups too, so that tasks share them evenly.
+LEAST_GROUPS = 256
+
 #: Texts are taken in blocks of about this many bytes.
 BLOCK_BYTES = 1 << 22
 
@@ -168,8 +171,7 @@ def phrase_counts(docs: DataFrame, words: DataFrame, min_count: int, group_suffi
     """
     spark = docs.sparkSession
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    # Several groups for each shuffle partition, so that the partitions come out even.
-    groups = max(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // group_suffixes))
+    groups = max(LEAST_GROUPS, -(-total // group_suffixes))
     limit = max(total // groups, min_count)
 
     # Leads above the limit: at most `groups` of them per length, as all suffixes together are total.
