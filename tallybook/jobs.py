@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallybook.plans import audit as au
 from tallybook.plans import database as db
 from tallybook.plans import flights as fl
+from tallybook.plans import forecast as fc
 from tallybook.plans import instants as ins
 from tallybook.plans import promotions as pm
 from tallybook.plans import quality as qu
@@ -498,6 +499,11 @@ def shop_database_load(spark: SparkSession, root: str, database: str | None = No
     return db.publish_shop_database(spark, root, database or f"shop_{folder.rsplit('/', 1)[-1]}", folder)
 
 
+def product_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    p, i, o = _t(spark, root, "products", "order_items", "shop_orders")
+    return fc.product_demand_forecast(p, i, o)
+
+
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     o, i, p = _t(spark, root, "shop_orders", "order_items", "products")
     return rec.product_recommendations(o, i, p)
