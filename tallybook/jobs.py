@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallybook.plans import associations as assoc
 from tallybook.plans import audit as au
 from tallybook.plans import database as db
 from tallybook.plans import flights as fl
@@ -465,6 +466,11 @@ def order_total_differences(spark: SparkSession, root: str) -> DataFrame:
     return qu.order_total_differences(o, i)
 
 
+def order_shipping_rule(spark: SparkSession, root: str) -> DataFrame:
+    o, i = _t(spark, root, "shop_orders", "order_items")
+    return qu.order_shipping_rule(o, i)
+
+
 def flights_clean_load(spark: SparkSession, root: str) -> DataFrame:
     return qu.flights_clean_load(spark, root, run_dir(spark, "flights_clean_load"))
 
@@ -509,6 +515,11 @@ def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return rec.product_recommendations(o, i, p)
 
 
+def product_association_rules(spark: SparkSession, root: str) -> DataFrame:
+    (i,) = _t(spark, root, "order_items")
+    return assoc.product_association_rules(i)
+
+
 def month_close_revenue_changes(spark: SparkSession, root: str) -> DataFrame:
     (o,) = _t(spark, root, "shop_orders")
     return sa.month_close_revenue_changes(o)

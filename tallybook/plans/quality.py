@@ -379,3 +379,39 @@ def order_total_differences(o: DataFrame, i: DataFrame) -> DataFrame:
 ORDER_TOTAL_DIFFERENCES_SQL = f"""
 SELECT difference, count(*) AS n_orders FROM ({ORDER_TOTAL_RECONCILIATION_SQL}) GROUP BY difference
 """
+
+
+def order_shipping_rule(o: DataFrame, i: DataFrame, flat_fee: str = "4.99", free_from: str = "50.00") -> DataFrame:
+    """Current orders with the shipping charge they should carry, and whether their total still disagrees.
+
+    ``goods_amount`` sums the lines net of discount, each rounded down to the cent; a missing price or
+    discount counts as 0, and so does a negative quantity. Orders below ``free_from`` pay ``flat_fee``. What
+    remains of the total is ``difference``. A cancelled order with total 0 never disagrees; without a
+    total both are NULL.
+    """
+    zero = F.lit(0)
+    net = F.greatest("quantity", zero) * F.coalesce("unit_price", zero) * (1 - F.coalesce("discount", zero))
+    lines = dedup_order_items(i).where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.sum(F.floor(net, F.lit(2))).alias("net"))
+    goods = F.coalesce("net", zero).cast("decimal(34,2)")
+    charge = F.when(F.col("goods_amount") < F.lit(free_from).cast("decimal(12,2)"), F.lit(flat_fee).cast("decimal(12,2)")).otherwise(zero)
+    settled = (F.col("order_status").eqNullSafe("cancelled")) & (F.col("total_amount") == 0)
+    return (current_orders(o).select("order_id", "order_status", "total_amount").join(lines, "order_id", "left")
+            .withColumn("goods_amount", goods).withColumn("shipping_charge", charge.cast("decimal(12,2)"))
+            .withColumn("difference", (F.col("total_amount") - F.col("goods_amount") - F.col("shipping_charge")).cast("decimal(36,2)"))
+            .select("order_id", "goods_amount", "shipping_charge", "total_amount", "difference",
+                    ((F.col("difference") != 0) & ~settled).alias("disagrees")))
+
+
+ORDER_SHIPPING_RULE_SQL = """
+WITH cur AS (SELECT DISTINCT ON (order_id) order_id, order_status, total_amount FROM shop_orders WHERE order_id IS NOT NULL
+             ORDER BY order_id, updated_at DESC),
+li AS (SELECT order_id, sum(floor(100 * greatest(quantity, 0) * coalesce(unit_price, 0) * (1 - coalesce(discount, 0)))) AS cents
+       FROM (SELECT DISTINCT * FROM order_items) GROUP BY order_id),
+g AS (SELECT cur.*, CAST(coalesce(cents, 0) * 0.01 AS DECIMAL(34,2)) AS goods_amount FROM cur LEFT JOIN li USING (order_id)),
+s AS (SELECT *, CAST(CASE WHEN goods_amount < 50 THEN 4.99 ELSE 0 END AS DECIMAL(12,2)) AS shipping_charge FROM g)
+SELECT order_id, goods_amount, shipping_charge, total_amount,
+       CAST(total_amount - goods_amount - shipping_charge AS DECIMAL(36,2)) AS difference,
+       CASE WHEN total_amount IS NULL THEN NULL WHEN order_status = 'cancelled' AND total_amount = 0 THEN false
+            ELSE total_amount <> goods_amount + shipping_charge END AS disagrees
+FROM s
+"""

@@ -11,12 +11,12 @@ from __future__ import annotations
 import pytest
 
 from tallybook import jobs
-from tallybook.plans import audit, database, flights, promotions, quality, retail, sales
+from tallybook.plans import associations, audit, database, flights, promotions, quality, retail, sales
 from tallybook.streaming import incremental
 from tests.compare import check_against_sql
 from tests.conftest import sf_dir
 
-MODULES = (retail, promotions, flights, audit, quality, incremental, sales, database)
+MODULES = (retail, promotions, flights, audit, quality, incremental, sales, database, associations)
 
 
 def reference_pairs():
