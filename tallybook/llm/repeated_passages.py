@@ -6,9 +6,11 @@ length is led by one of its short substrings, the one with the smallest hash,
 so equal runs have equal leads at equal places. Texts are cut into regions
 that share a lead (about one per 17 bytes). Leads found only once in the
 corpus cannot repeat and are dropped first. The other regions are
-range-partitioned by their leading bytes with splitters from a sample, and each
-bucket orders its suffixes and marks those whose first `size` bytes were seen
-in an earlier document. Equal leads never fall on two sides of a splitter.
+range-partitioned by their leads with splitters from a random sample. Each
+bucket sorts its suffixes by multikey quicksort, eight bytes at a time, and marks
+those whose first `size` bytes an earlier document has too. Equal leads never
+fall on two sides of a splitter, so no comparison crosses a boundary. Of regions
+that one task reads twice, only the first copy travels; these are told by hash.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ _ANY_BYTE = byte_set()
 _BUFFER = 400_000
 #: Texts are cut into regions in blocks of this size: every byte takes about 150 bytes of working memory.
 _BLOCK_BYTES = 1 << 19
+#: Text for each part of the regions. A larger corpus has each range of leads dealt over several parts.
+_PART_BYTES = 1 << 24
 
 
 @dataclass
@@ -80,6 +84,20 @@ def _regions(block: TextBlock, size: int) -> Regions:
     return Regions(text[first], begins, np.diff(np.r_[first, len(valid)]), leads[begins], hashes[leads[begins]])
 
 
+def _pieces(column: pa.Array, size: int, block_bytes: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Blocks of texts: first row, bytes of it left of the block, bytes, offsets.
+
+    A longer text comes in pieces that overlap by size - 1 bytes, so each of its suffixes is in one of them.
+    """
+    for row, raw, offsets in blocks(column, block_bytes):
+        if len(raw) <= block_bytes + size:
+            yield row, 0, raw, offsets
+            continue
+        for at in range(0, len(raw) - size + 1, block_bytes):
+            piece = raw[at : at + block_bytes + size - 1]
+            yield row, at, piece, np.array([0, len(piece)])
+
+
 def _spans_joined(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The bytes of all spans, one after another; some at a time, since positions take eight times their space."""
     joined = [np.zeros(0, np.uint8)]
@@ -97,14 +115,14 @@ def _filter_slot(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)
 
 
-def repeated_leads(docs: DataFrame, size: int) -> np.ndarray:
+def repeated_leads(docs: DataFrame, size: int, block_bytes: int = _BLOCK_BYTES) -> np.ndarray:
     """A bitmap over hash prefixes of all leads that occur more than once in the corpus."""
     shift = np.uint64(64 - 12 - 32)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
         for batch in batches:
-            for _, raw, offsets in blocks(batch["text"], _BLOCK_BYTES):
+            for _, _, raw, offsets in _pieces(batch["text"], size, block_bytes):
                 held.append(_regions(_block(raw, offsets), size).keys >> shift)
                 n += len(held[-1])
                 if n > 10 * _BUFFER:
@@ -135,25 +153,25 @@ def repeated_leads(docs: DataFrame, size: int) -> np.ndarray:
     return found.ravel()
 
 
-def _leading(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The eight bytes from each position as one big-endian number."""
-    out = np.zeros(len(at), dtype=np.uint64)
-    for i in range(8):
-        out |= data[at + i].astype(np.uint64) << np.uint64(56 - 8 * i)
-    return out
+def _leads(data: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+    """The leads that begin at the positions, as fixed-size byte strings."""
+    lead = size - (1 << int(np.log2(size * 2 // 3)))
+    return data[at[:, None] + np.arange(lead)].view(f"S{lead}").ravel()
 
 
-def _splitters(docs: DataFrame, size: int, sample_docs: int) -> np.ndarray:
-    """Leading bytes that cut the suffixes into up to PARTS ranges of like size, from some documents."""
+def _splitters(docs: DataFrame, size: int, share: float, block_bytes: int) -> np.ndarray:
+    """Leads that cut the suffixes into up to PARTS ranges of like size, from a random share of the documents."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, raw, offsets in blocks(batch["text"], _BLOCK_BYTES):
-                found = _regions(_block(raw, offsets), size)
-                yield pa.RecordBatch.from_arrays([pa.array(_leading(raw, found.leads[::8]).view(np.int64))], names=["lead"])
+            for _, _, raw, offsets in _pieces(batch["text"], size, block_bytes):
+                found = _leads(raw, _regions(_block(raw, offsets), size).leads[::8], size)
+                yield pa.RecordBatch.from_arrays([pa.array([found.tobytes()])], names=["leads"])
 
-    leads = docs.select("text").limit(sample_docs).mapInArrow(run, "lead long").toArrow()["lead"].to_numpy().view(np.uint64)
-    return np.unique(np.sort(leads)[np.linspace(0, len(leads) - 1, min(PARTS, len(leads))).astype(np.int64)]) if len(leads) else leads
+    lead = _leads(np.zeros(0, np.uint8), np.zeros(0, np.int64), size).dtype
+    sampled = docs.select("text").sample(share, seed=1).mapInArrow(run, "leads binary").toArrow()["leads"]
+    leads = np.sort(np.frombuffer(b"".join(sampled.to_pylist()), lead))
+    return np.unique(leads[np.linspace(0, len(leads) - 1, min(PARTS, len(leads))).astype(np.int64)]) if len(leads) else leads
 
 
 def _merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,13 +187,13 @@ def _merged(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
     return docs[first], np.column_stack([starts[first], reach[last]])
 
 
-def _by_document(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+def _by_document(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray, parts: int) -> list[pa.Array]:
     """Spans packed into one row per part of the documents (by hash of their id): part, documents, spans."""
     docs, spans = _merged(docs, starts, ends)
-    part = (mix(docs.view(np.uint64)) % np.uint64(PARTS)).astype(np.int32)
+    part = (mix(docs.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     docs, spans = docs[order], spans[order]
-    bounds = np.searchsorted(part[order], np.arange(PARTS + 1))
+    bounds = np.searchsorted(part[order], np.arange(parts + 1))
     some = np.flatnonzero(np.diff(bounds))
     cuts = [slice(bounds[p], bounds[p + 1]) for p in some]
     return [pa.array(some.astype(np.int32)), pa.array([docs[c].tobytes() for c in cuts]), pa.array([spans[c].tobytes() for c in cuts])]
@@ -191,9 +209,17 @@ def _one_row_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([pa.array(docs[begins]), pa.array([spans[a:b].tobytes() for a, b in cuts])], names=["doc_id", "spans"])
 
 
-def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000) -> DataFrame:
-    """Byte spans to remove: doc_id and spans (disjoint pairs of 64-bit start and end), one row for each document that has any."""
-    shared, splitters = repeated_leads(docs, size), _splitters(docs, size, sample_docs)
+def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000, block_bytes: int = _BLOCK_BYTES, part_bytes: int = _PART_BYTES) -> DataFrame:
+    """Byte spans to remove: doc_id and spans (disjoint pairs of 64-bit start and end), one row for each document that has any.
+
+    About sample_docs documents, drawn at random, set where the ranges of leads are cut. The number of parts
+    follows the corpus, one for each part_bytes of text but never fewer than the ranges.
+    """
+    n_docs, n_bytes = docs.select(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    share = min(1.0, sample_docs / max(1, n_docs))
+    shared, splitters = repeated_leads(docs, size, block_bytes), _splitters(docs, size, share, block_bytes)
+    fan = -(-max(1, n_bytes) // (part_bytes * PARTS))  # parts for each range; equal leads have equal hashes and so stay together
+    parts = PARTS * fan
     columns, packed = ["part", "docs", "begins", "counts", "bytes"], ["part", "docs", "spans"]
 
     def send(found: list[tuple[np.ndarray, ...]], texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
@@ -208,12 +234,12 @@ def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000) ->
         settled = np.zeros(len(ids), dtype=bool)
         settled[order] = first < ids[order]
         if settled.any():
-            known = _by_document(ids[settled], begins[settled], begins[settled] + lengths[settled])
+            known = _by_document(ids[settled], begins[settled], begins[settled] + lengths[settled], parts)
             empty = pa.array([b""] * len(known[0]))
             yield pa.RecordBatch.from_arrays([*known, empty, empty], names=columns)
         rest = np.flatnonzero(~settled)
         rest = rest[np.argsort(part[rest], kind="stable")]
-        bounds = np.searchsorted(part[rest], np.arange(PARTS + 1))
+        bounds = np.searchsorted(part[rest], np.arange(parts + 1))
         n = lengths[rest]
         data = _spans_joined(data, starts[rest], n)
         ends = np.r_[0, np.cumsum(n)]
@@ -227,7 +253,7 @@ def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000) ->
         found, texts, n = [], [], 0
         for batch in batches:
             ids = batch["doc_id"].to_numpy()
-            for row, raw, offsets in blocks(batch["text"], _BLOCK_BYTES):
+            for row, before, raw, offsets in _pieces(batch["text"], size, block_bytes):
                 block = _block(raw, offsets)
                 r = _regions(block, size)
                 slot = _filter_slot(r.keys)
@@ -235,9 +261,10 @@ def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000) ->
                 if not len(keep):
                     continue
                 begins, lengths = r.begins[keep], r.counts[keep] + size - 1
-                part = np.searchsorted(splitters, _leading(raw, r.leads[keep]), side="right") % PARTS
+                reach = np.searchsorted(splitters, _leads(raw, r.leads[keep], size), side="right") % PARTS
+                part = reach * fan + (mix(r.keys[keep]) % np.uint64(fan)).astype(np.int64)
                 texts.append(_spans_joined(raw, begins, lengths))
-                found.append((ids[row + r.text[keep]], begins - offsets[r.text[keep]], r.counts[keep], block.span_hashes(begins, begins + lengths), part))
+                found.append((ids[row + r.text[keep]], before + begins - offsets[r.text[keep]], r.counts[keep], block.span_hashes(begins, begins + lengths), part))
                 n += len(keep)
                 if n > _BUFFER:
                     yield from send(found, texts)
@@ -265,17 +292,44 @@ def repeated_spans(docs: DataFrame, size: int = 50, sample_docs: int = 2000) ->
                 held.append(spans)
                 n += len(spans[0])
             if n > _BUFFER:
-                yield pa.RecordBatch.from_arrays(_by_document(*(np.concatenate(x) for x in zip(*held, strict=True))), names=packed)
+                yield pa.RecordBatch.from_arrays(_by_document(*(np.concatenate(x) for x in zip(*held, strict=True)), parts), names=packed)
                 held, n = [], 0
         yield from done
         if n:
-            yield pa.RecordBatch.from_arrays(_by_document(*(np.concatenate(x) for x in zip(*held, strict=True))), names=packed)
+            yield pa.RecordBatch.from_arrays(_by_document(*(np.concatenate(x) for x in zip(*held, strict=True)), parts), names=packed)
 
     return (docs.select("doc_id", "text").mapInArrow(deal, "part int, docs binary, begins binary, counts binary, bytes binary")
             .repartition("part").sortWithinPartitions("part").mapInArrow(compare, "part int, docs binary, spans binary")
             .repartition("part").sortWithinPartitions("part").mapInArrow(_one_row_each, "doc_id long, spans binary"))
 
 
+def sorted_suffixes(text: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes at the positions by their first `size` (8 or more) bytes, and where in it each run of equal ones begins.
+
+    A multikey quicksort: all are ordered by eight bytes, then only those still tied by the next eight.
+    """
+    if not len(at):
+        return at, at
+    eights = np.ndarray(len(text) - 7, ">u8", text, strides=(1,))  # the eight bytes from every position, as a number
+    key = eights[at].astype(np.uint64)
+    order = np.argsort(key)
+    fresh = np.r_[True, np.diff(key[order]) != 0]
+    for depth in [*range(8, size - 8, 8), size - 8]:
+        lengths = np.diff(np.r_[np.flatnonzero(fresh), len(at)])
+        tied = np.flatnonzero(np.repeat(lengths > 1, lengths))
+        if not len(tied):
+            break
+        key = eights[at[order[tied]] + depth].astype(np.uint64)
+        run = np.cumsum(fresh[tied]) - 1
+        apart = np.zeros(run[-1] + 1, dtype=bool)
+        apart[run[1:][(key[1:] != key[:-1]) & (run[1:] == run[:-1])]] = True
+        mixed = np.flatnonzero(apart[run])  # runs that agree in these bytes need no sorting
+        sort = mixed[np.lexsort((key[mixed], run[mixed]))]
+        order[tied[mixed]], key[mixed] = order[tied[sort]], key[sort]
+        fresh[tied[1:]] |= key[1:] != key[:-1]
+    return order, np.flatnonzero(fresh)
+
+
 def _later_suffixes(ids: np.ndarray, begins: np.ndarray, counts: np.ndarray, text: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Spans (doc, start, end) of the suffixes whose first `size` bytes an earlier document has too."""
     lengths = counts + size - 1
@@ -283,9 +337,9 @@ def _later_suffixes(ids: np.ndarray, begins: np.ndarray, counts: np.ndarray, tex
     region = np.repeat(np.arange(len(ids)), counts)
     nth = np.arange(len(region)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = starts[region] + nth
-    prints = _block(text, np.array([0, len(text)])).span_hashes(at, at + size)
-    order = np.argsort(prints)
-    fresh = np.flatnonzero(np.r_[True, prints[order][1:] != prints[order][:-1]])
+    order, fresh = sorted_suffixes(text, at, size)
+    if not len(order):
+        return ids[:0], begins[:0], begins[:0]
     owner = ids[region]
     least = np.minimum.reduceat(owner[order], fresh)
     later = np.zeros(len(order), dtype=bool)

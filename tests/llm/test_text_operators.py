@@ -89,6 +89,20 @@ def test_repeated_passages(docs, no_docs):
     kept = repeated_passages.remove_repeats(docs, whole_characters=True, keep_columns=["doc_id", "text"])
     assert all(bytes(r["kept"]).decode() is not None for r in kept.collect())
     assert repeated_passages.remove_repeats(no_docs).count() == 0
+    # Long texts in overlapping pieces and ranges over several parts give the same spans.
+    usual, small = (sorted((r["doc_id"], bytes(r["spans"])) for r in repeated_passages.repeated_spans(docs, **limits).collect())
+                    for limits in ({}, {"block_bytes": 700, "part_bytes": 5}))
+    assert usual == small and len(usual) > 20
+
+
+@pytest.mark.parametrize("size", [8, 13, 24, 50])
+def test_sorted_suffixes(size):
+    text = bytes(RANDOM.choice(b"ab") for _ in range(400)) + b"\0" * 70 + b"\xff" * 90 + b"ab" * 100
+    at = np.array(RANDOM.sample(range(len(text) - size + 1), 500))
+    order, fresh = repeated_passages.sorted_suffixes(np.frombuffer(text, np.uint8), at, size)
+    leads = [text[k : k + size] for k in at[order]]
+    assert sorted(order) == list(range(500)) and leads == sorted(leads)
+    assert list(fresh) == [i for i, lead in enumerate(leads) if i == 0 or lead != leads[i - 1]]
 
 
 def test_decontamination(spark, docs, no_docs):
