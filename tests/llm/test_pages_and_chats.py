@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import json
+import pathlib
 
 import pytest
 
@@ -30,6 +31,34 @@ def test_archives_round_trip(spark, scratch_dir):
     assert warc.read_archives(spark, f"{scratch_dir}/none").count() == 0
 
 
+def test_archives_of_many_files_and_repeated_ids(spark, scratch_dir):
+    rows = [(i // 2, "u", f"{i} " * (i % 50)) for i in range(400)]
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{scratch_dir}/small", file_bytes=8000)
+    files = list(pathlib.Path(scratch_dir, "small").glob("part-*"))
+    assert len(files) > 10 and max(f.stat().st_size for f in files) <= 8000
+    found = warc.read_archives(spark, f"{scratch_dir}/small").collect()
+    assert sorted((r["page_id"], r["payload_bytes"]) for r in found) == sorted((i, len(h)) for i, _, h in rows)
+
+
+def test_archives_of_other_writers(spark, scratch_dir):
+    """A small archive made up for the test, with record types and ids as crawlers write them."""
+    body = b"<p>hi</p>"
+    http = b"HTTP/1.1 200 OK\r\nContent-Length: 999\r\n\r\n"
+    records = [("warcinfo", "application/warc-fields", b"software: made-up\r\n", ""), ("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", ""),
+               ("response", "application/http; msgtype=response", http + body, "sha1:" + hashlib.sha1(body).hexdigest()),
+               ("response", "application/http", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n9\r\n" + body + b"\r\n0\r\n\r\n", "sha1:" + warc.payload_digest(body)),
+               ("resource", "text/plain", b"a\r\n\r\nb", "md5:0123")]
+    packed = b""
+    for k, (kind, content, block, digest) in enumerate(records):
+        head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:0000-{k}>\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n"
+        packed += warc.gzip_member((head + f"WARC-Payload-Digest: {digest}\r\n" * bool(digest) + "\r\n").encode() + block + b"\r\n\r\n")
+    pathlib.Path(scratch_dir, "crawl.warc.gz").write_bytes(packed)
+    rows = sorted(warc.read_archives(spark, f"{scratch_dir}/crawl.warc.gz", with_payload=True).collect(), key=lambda r: r["record_id"])
+    assert [(r["record_type"], r["record_id"], r["page_id"]) for r in rows] == [(r[0], f"<urn:uuid:0000-{k}>", None) for k, r in enumerate(records)]
+    assert [bytes(rows[k]["payload"]) for k in (0, 2, 4)] == [records[0][2], body, b"a\r\n\r\nb"]
+    assert rows[2]["payload_bytes"] == len(body)
+
+
 def test_damaged_records_are_reported():
     record = warc.make_record(1, "u", b"payload", warc.payload_digest(b"other"), None)
     with pytest.raises(ValueError, match="digest"):
