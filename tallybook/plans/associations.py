@@ -15,6 +15,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybook.operators.joins import bounded_broadcast
 from tallybook.session import shared_dir
 
 
@@ -33,7 +34,8 @@ def product_association_rules(i: DataFrame, min_support: float = 0.005, min_conf
     n = lines.select(F.count_distinct("order_id")).first()[0]
     least = max(1, ceil(Fraction(str(min_support)) * n))
     frequent = lines.groupBy("product_id").count().where(F.col("count") >= least).select("product_id")
-    baskets = lines.join(frequent, "product_id").groupBy("order_id").agg(F.collect_list("product_id").alias("items")).select("items").checkpoint()
+    # Sent to every task if small, so that the lines of a best seller need not meet in one.
+    baskets = lines.join(bounded_broadcast(frequent), "product_id").groupBy("order_id").agg(F.collect_list("product_id").alias("items")).select("items").checkpoint()
     n_baskets = baskets.count()
     if n_baskets < least:
         return spark.createDataFrame([], "antecedent array<bigint>, consequent bigint, n_orders bigint, support double, confidence double, lift double")
