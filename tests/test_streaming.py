@@ -109,3 +109,25 @@ def test_flight_audit_counts_resent_records_once(spark, scratch_dir):
     got = inc.run_flight_audit(spark, root, target, checkpoint, max_files_per_trigger=1).collect()
     ok, msg = rows_match(got, _expected(root, inc.FLIGHT_AUDIT_INCREMENTAL_SQL))
     assert ok, msg
+
+
+def test_orders_share_state_entries(spark, scratch_dir):
+    from decimal import Decimal as D
+
+    from tallybook.sources.tables import stream_table
+    from tests.frames import frame
+
+    ts, day = dt.datetime(2025, 1, 1), dt.date(2025, 1, 5)
+    # Every fifth order is sent again without a date, every third has no total.
+    rows = [(k, 7, day, None if k % 3 == 0 else D("2.50"), "completed", ts) for k in range(1, 301)]
+    rows += [(k, 7, None, D("1.00"), "completed", ts + dt.timedelta(days=1)) for k in range(5, 301, 5)]
+    root = os.path.join(scratch_dir, "data")
+    frame(spark, "shop_orders", rows).repartition(3).write.parquet(os.path.join(root, "shop_orders.parquet"))
+    inc.use_rocksdb_state(spark)
+    query = (inc.order_changes(stream_table(spark, root, "shop_orders", 1), buckets=4)
+             .writeStream.format("memory").queryName("order_changes_by_bucket")
+             .option("checkpointLocation", os.path.join(scratch_dir, "ckpt")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    got = spark.sql("SELECT order_day, sum(d_orders), sum(d_totals), sum(d_cents) FROM order_changes_by_bucket GROUP BY order_day").collect()
+    assert {tuple(r) for r in got} == {((day - inc.EPOCH).days, 240, 160, 40000), (None, 60, 60, 6000)}
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
