@@ -131,3 +131,14 @@ def test_orders_share_state_entries(spark, scratch_dir):
     got = spark.sql("SELECT order_day, sum(d_orders), sum(d_totals), sum(d_cents) FROM order_changes_by_bucket GROUP BY order_day").collect()
     assert {tuple(r) for r in got} == {((day - inc.EPOCH).days, 240, 160, 40000), (None, 60, 60, 6000)}
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+
+
+def test_last_task_of_a_batch_reads_summed_days_only(spark, scratch_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(inc, "write_version", lambda df, target, sequence: written.append(df))
+    changes = spark.range(1000).selectExpr("id % 10 AS day", "1L AS d_total")
+    inc._merge_batch(os.path.join(scratch_dir, "daily"), "day", changes, {"d_total": "total"}, 0)
+    # A coalesced plan would run all shuffle partitions, and keep their memory, in one task.
+    assert "Coalesce" not in written[0]._jdf.queryExecution().executedPlan().toString()
+    assert written[0].rdd.getNumPartitions() == 1
+    assert {tuple(r) for r in written[0].collect()} == {(k, 100) for k in range(10)}
