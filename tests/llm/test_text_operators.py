@@ -5,11 +5,13 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
 from tallybook.llm import decontamination, near_duplicates, quality_classifier, quality_rules, repeated_passages, sentencepiece, toxicity
+from tallybook.llm.storage import stored
 
 RANDOM = random.Random(5)
 VOCABULARY = ["".join(RANDOM.choice("abcdeéß") for _ in range(RANDOM.randint(1, 7))) for _ in range(400)]
@@ -264,3 +266,18 @@ def test_quality_on_held_out_rows(labelled, no_docs):
 def test_repeated_lines_next_to_line_ends(spark, text, repeats):
     docs = spark.createDataFrame([(0, "foo\n"), (1, text), (2, "foo")], "doc_id long, text string").coalesce(1)
     assert [r["n_dup_lines"] for r in quality_rules.quality_rules(docs).orderBy("doc_id").collect()] == [0, repeats, 0]
+
+
+def test_shuffled_rows_go_once_a_table_is_stored(spark):
+    def shuffle_files():
+        folder = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {folder.apply(k).getName() for k in range(folder.size()) if folder.apply(k).getName().startswith("shuffle_")}
+
+    before = shuffle_files()
+    table = stored(spark.range(1000).repartition(7, "id"), "kept_table")
+    for _ in range(50):  # the files are deleted in the background
+        if not shuffle_files() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert table.count() == 1000
