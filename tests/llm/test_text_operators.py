@@ -281,3 +281,16 @@ def test_shuffled_rows_go_once_a_table_is_stored(spark):
         time.sleep(0.1)
     assert not shuffle_files() - before
     assert table.count() == 1000
+
+
+def test_near_copies_shuffle_less_than_their_shingles(spark):
+    # Made-up texts without a repeated phrase: only the two near copies have anything to compare.
+    texts = [" ".join(f"w{k}x{i}" for i in range(200)) for k in range(20)]
+    docs = spark.createDataFrame([*enumerate(texts), (20, texts[3] + " more"), (21, texts[5])], "doc_id long, text string")
+    rows = docs.withColumn("slot", near_duplicates._slot())
+    every, rule = near_duplicates._slots(docs.filter("doc_id < 21")), near_duplicates.Similarity()
+    known = near_duplicates.shingle_frequencies(rows, rule, every)
+    sent = rows.mapInArrow(near_duplicates._document_tokens(known, rule, every, prefixes=False), "doc_id long, n long, tokens binary").collect()
+    assert {(r["doc_id"], r["n"], len(r["tokens"]) // 8) for r in sent} == {(3, 196, 196), (20, 197, 196)}
+    linked = {r["doc_id"]: (r["component_id"], r["n_links"]) for r in near_duplicates.similar_documents(docs).collect()}
+    assert linked == {k: (k, 0) for k in range(20)} | {3: (3, 1), 20: (3, 1), 5: (5, 1), 21: (5, 1)}
